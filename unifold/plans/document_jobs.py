@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from unifold.operators.graph import connected_components
 from unifold.operators.identity import crosswalk
+from unifold.plans.identity_jobs import identity_links
 from unifold.plans.patients import (
     address_history,
     build_documents,
     clean_patients,
     consolidate,
+    consolidate_with,
     enrich,
     identifier_entry,
     latest_addresses,
@@ -192,3 +195,32 @@ def current_home_address(docs: DataFrame) -> DataFrame:
 def current_address(spark: SparkSession, root: str, settings: DocumentSettings = DocumentSettings()) -> DataFrame:
     """Each consolidated patient's current home address."""
     return current_home_address(consolidated_documents(spark, root, settings))
+
+
+def linked_crosswalk(xwalk: DataFrame, components: DataFrame) -> DataFrame:
+    """Crosswalk whose target is the identity cluster of the one-hop canonical id.
+
+    ``components``: ``node, component``. Ids that are cluster nodes but not
+    registered get a row too, so their feed rows move to the cluster as well.
+    """
+    comp = components.select(F.col("node"), F.col("component"))
+    ids = xwalk.select("ipp").unionByName(comp.select(F.col("node").alias("ipp"))).distinct()
+    base = ids.join(xwalk, "ipp", "left").select(
+        "ipp", F.coalesce(F.col("canonical_ipp"), F.col("ipp")).alias("base")
+    )
+    linked = base.join(comp, base["base"] == comp["node"], "left")
+    return linked.select("ipp", F.coalesce(F.col("component"), F.col("base")).alias("canonical_ipp"))
+
+
+def linked_consolidation(spark: SparkSession, root: str, settings: DocumentSettings = DocumentSettings()) -> DataFrame:
+    """Documents consolidated over identity clusters that also merge review-confirmed duplicates."""
+    links, nodes = identity_links(spark, root)
+    comps = connected_components(links, nodes)
+    xwalk = linked_crosswalk(crosswalk(read_table(spark, root, REGISTRY)), comps)
+    return consolidate_with(
+        xwalk,
+        read_table(spark, root, PATIENTS),
+        read_table(spark, root, ADDRESSES),
+        read_table(spark, root, OPPOSITION),
+        settings,
+    )
