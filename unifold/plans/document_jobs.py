@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from unifold.operators.graph import connected_components
 from unifold.operators.identity import crosswalk
+from unifold.plans.address_jobs import latest_addresses_cte, usable_addresses_cte
 from unifold.plans.identity_jobs import identity_links
+from unifold.plans.opposition_jobs import OPPOSITION_STATUS_SQL
+from unifold.plans.patient_jobs import survivors_cte
 from unifold.plans.patients import (
     address_history,
     build_documents,
@@ -224,3 +227,49 @@ def linked_consolidation(spark: SparkSession, root: str, settings: DocumentSetti
         read_table(spark, root, OPPOSITION),
         settings,
     )
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+
+def _document_json_sql(settings: DocumentSettings = DocumentSettings()) -> str:
+    """``canonical_ipp, patient_json`` built as text, field by field, null fields left out."""
+    def iso(c: str) -> str:
+        return f"to_json(strftime({c}, '%Y-%m-%d'))"
+
+    def name_obj(use: str, family: str) -> str:
+        return (
+            f"""'{{"use":"{use}"' || coalesce(',"family":' || to_json({family}), '') """
+            f"""|| coalesce(',"given":' || to_json(given_names), '') || '}}'"""
+        )
+
+    address_obj = (
+        """'{"use":' || to_json(use) || ',"line":' || to_json([line])"""
+        """ || coalesce(',"city":' || to_json(city), '') || coalesce(',"postalCode":' || to_json(postal_code), '')"""
+        """ || coalesce(',"country":' || to_json(country), '')"""
+        f""" || ',"period":{{' || concat_ws(',', '"start":' || {iso('period_start')}, '"end":' || {iso('period_end')}) || '}}}}'"""
+    )
+    return f"""WITH {survivors_cte()}, {usable_addresses_cte()}, {latest_addresses_cte()},
+h AS (SELECT canonical_ipp,
+             '[' || string_agg({address_obj}, ',' ORDER BY line ASC NULLS FIRST, postal_code ASC NULLS FIRST, city ASC NULLS FIRST) || ']' AS address_json
+      FROM l GROUP BY canonical_ipp),
+o AS (SELECT canonical_ipp, research_opposition FROM ({OPPOSITION_STATUS_SQL}))
+SELECT s.canonical_ipp,
+  '{{"resourceType":"Patient"' || coalesce(',"id":' || to_json(s.canonical_ipp), '')
+  || ',"identifier":[{{"system":' || to_json('{settings.id_system}') || coalesce(',"value":' || to_json(s.canonical_ipp), '') || '}}]'
+  || ',"active":' || CASE WHEN s.validity_end_date IS NULL OR s.validity_end_date >= DATE '{settings.as_of.isoformat()}' THEN 'true' ELSE 'false' END
+  || ',"name":[' || {name_obj('official', 'family_name')}
+  || CASE WHEN usual_name IS NOT NULL AND family_name IS NOT NULL AND usual_name <> family_name THEN ',' || {name_obj('usual', 'usual_name')} ELSE '' END || ']'
+  || ',"gender":' || to_json(gender)
+  || coalesce(',"birthDate":' || {iso('birth_date')}, '')
+  || coalesce(',"deceasedDateTime":' || {iso('deceased_date')}, '')
+  || coalesce(',"address":' || h.address_json, '')
+  || CASE WHEN o.research_opposition IS NOT NULL THEN ',"extension":[{{"url":' || to_json('{settings.opt_out_url}')
+          || ',"valueBoolean":' || CASE WHEN o.research_opposition THEN 'true' ELSE 'false' END || '}}]' ELSE '' END
+  || '}}' AS patient_json
+FROM s LEFT JOIN h ON h.canonical_ipp = s.canonical_ipp LEFT JOIN o ON o.canonical_ipp = s.canonical_ipp"""
+
+
+DOCUMENT_JSON_SQL = _document_json_sql()
+
+FIRST_DOCUMENTS_SQL = f"SELECT * FROM ({DOCUMENT_JSON_SQL}) ORDER BY canonical_ipp ASC NULLS FIRST LIMIT 5"

@@ -20,6 +20,7 @@ from unifold.sources.tables import (
     REVIEWS,
     read_table,
 )
+from unifold.functions import reference_sql as _r
 
 REKEYED_FEEDS = (PATIENTS, ADDRESSES, OPPOSITION)
 
@@ -234,3 +235,87 @@ def id_link_components(spark: SparkSession, root: str) -> DataFrame:
         F.col("component").alias("component_ipp"),
         F.col("size").alias("component_size"),
     )
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+
+ID_CROSSWALK_SQL = f"WITH {_r.crosswalk_cte()} SELECT ipp, canonical_ipp FROM xwalk"
+
+RESOLVED_IDS_SQL = f"""
+SELECT {_r.clean('ipp')} AS ipp, {_r.up('statut')} AS status,
+       CASE WHEN {_r.up('statut')} = 'DEPRECIE' AND {_r.clean('ipp_principal')} IS NOT NULL
+            THEN {_r.clean('ipp_principal')} ELSE {_r.clean('ipp')} END AS canonical_ipp
+FROM ipp_registry"""
+
+UNIQUE_REGISTRY_ROWS_SQL = f"""
+SELECT ipp, statut, ipp_principal, date_modification, loaded_at FROM (
+  SELECT {_r.clean('ipp')} AS ipp, statut, ipp_principal, date_modification, loaded_at,
+         row_number() OVER (PARTITION BY {_r.clean('ipp')}
+           ORDER BY {_r.date('date_modification')} DESC NULLS LAST, {_r.clean('ipp_principal')} ASC NULLS LAST,
+                    statut ASC NULLS LAST, date_modification ASC NULLS LAST, loaded_at ASC NULLS LAST) AS rn
+  FROM ipp_registry) WHERE rn = 1"""
+
+REKEY_COUNTS_SQL = f"""
+WITH {_r.crosswalk_cte()},
+rows AS (
+  SELECT 'patient_records' AS source_table, {_r.clean('ipp')} AS ipp FROM patient_records
+  UNION ALL SELECT 'patient_addresses', {_r.clean('ipp')} FROM patient_addresses
+  UNION ALL SELECT 'research_opposition', {_r.clean('ipp')} FROM research_opposition)
+SELECT source_table, r.ipp, coalesce(x.canonical_ipp, r.ipp) AS canonical_ipp, count(*) AS n
+FROM rows r LEFT JOIN xwalk x ON x.ipp = r.ipp
+GROUP BY source_table, r.ipp, coalesce(x.canonical_ipp, r.ipp)"""
+
+DIGIT_ID_ADDRESSES_SQL = f"""
+SELECT {_r.clean('ipp')} AS ipp, ligne_adresse, code_postal, ville, pays, type_adresse, date_debut, date_fin, loaded_at
+FROM patient_addresses WHERE {_r.digits(_r.clean('ipp'))}"""
+
+ADDRESSES_WITH_LINE_SQL = f"""
+SELECT * FROM patient_addresses WHERE {_r.clean('ligne_adresse')} IS NOT NULL"""
+
+IDS_PER_CANONICAL_SQL = f"""
+WITH {_r.crosswalk_cte()}
+SELECT canonical_ipp, list_sort(list(DISTINCT ipp)) AS ids, CAST(count(DISTINCT ipp) AS INTEGER) AS n
+FROM xwalk WHERE ipp IS NOT NULL AND canonical_ipp IS NOT NULL GROUP BY canonical_ipp"""
+
+REGISTRY_CONFLICTS_SQL = f"""
+SELECT ipp, count(*) AS variants, sum(n) AS n_rows FROM (
+  SELECT {_r.clean('ipp')} AS ipp, {_r.up('statut')} AS s, {_r.clean('ipp_principal')} AS p, count(*) AS n
+  FROM ipp_registry WHERE {_r.clean('ipp')} IS NOT NULL GROUP BY ALL)
+GROUP BY ipp HAVING count(*) >= 2"""
+
+UNREGISTERED_PATIENT_IDS_SQL = f"""
+SELECT {_r.clean('ipp')} AS ipp, count(*) AS n_rows FROM patient_records
+WHERE {_r.clean('ipp')} IS NOT NULL
+  AND {_r.clean('ipp')} NOT IN (SELECT {_r.clean('ipp')} FROM ipp_registry WHERE {_r.clean('ipp')} IS NOT NULL)
+GROUP BY 1"""
+
+DOMINANT_IDS_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS source_table, ipp, n_rows, n_rows / total AS share FROM (
+  SELECT {_r.clean('ipp')} AS ipp, count(*) AS n_rows, (SELECT count(*) FROM {t}) AS total FROM {t} GROUP BY 1)
+  WHERE n_rows >= 0.01 * total"""
+    for t in ("patient_records", "ipp_registry", "patient_addresses", "research_opposition")
+)
+
+DAILY_LOAD_VOLUMES_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS source_table, CAST(loaded_at AS DATE) AS load_date, count(*) AS n_rows,
+  count(DISTINCT {_r.clean('ipp')}) AS ids FROM {t} GROUP BY 2"""
+    for t in ("patient_records", "ipp_registry", "patient_addresses", "research_opposition")
+)
+
+RETIRED_ID_LATE_USAGE_SQL = f"""
+WITH retired AS (
+  SELECT ipp, d FROM (
+    SELECT ipp, canonical_ipp, d,
+           row_number() OVER (PARTITION BY ipp ORDER BY d DESC NULLS LAST, canonical_ipp ASC NULLS LAST) AS rn
+    FROM (SELECT {_r.clean('ipp')} AS ipp,
+                 CASE WHEN {_r.up('statut')} = 'DEPRECIE' AND {_r.clean('ipp_principal')} IS NOT NULL
+                      THEN {_r.clean('ipp_principal')} ELSE {_r.clean('ipp')} END AS canonical_ipp,
+                 {_r.date('date_modification')} AS d FROM ipp_registry))
+  WHERE rn = 1 AND ipp IS NOT NULL AND canonical_ipp <> ipp AND d IS NOT NULL),
+rows AS (
+  SELECT 'patient_records' AS source_table, {_r.clean('ipp')} AS ipp, loaded_at FROM patient_records
+  UNION ALL SELECT 'patient_addresses', {_r.clean('ipp')}, loaded_at FROM patient_addresses
+  UNION ALL SELECT 'research_opposition', {_r.clean('ipp')}, loaded_at FROM research_opposition)
+SELECT source_table, r.ipp, count(*) AS late_rows FROM rows r JOIN retired x ON x.ipp = r.ipp
+WHERE CAST(r.loaded_at AS DATE) > x.d GROUP BY 1, 2"""

@@ -13,6 +13,7 @@ from unifold.plans.patient_jobs import duplicate_candidates_from
 from unifold.plans.patients import clean_patients, survivor_records
 from unifold.plans.reviews import canonical_decisions, current_decisions, ordered_pair
 from unifold.sources.tables import PATIENTS, REGISTRY, REVIEWS, read_table
+from unifold.functions import reference_sql as _r
 
 CONCLUSIVE = ("match", "non_match")
 
@@ -208,3 +209,25 @@ def match_scoring(spark: SparkSession, root: str, threshold: float = 0.5) -> Dat
     return scored.select("canonical_a", "canonical_b", p_match.alias("match_probability")).filter(
         F.col("match_probability") >= threshold
     )
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+_ORDERED_REVIEWS = f"""r AS (
+  SELECT CASE WHEN a IS NULL OR (b IS NOT NULL AND a <= b) THEN a ELSE b END AS ipp_a,
+         CASE WHEN a IS NULL OR (b IS NOT NULL AND a <= b) THEN b ELSE a END AS ipp_b,
+         pair_id, decision, reviewer, reviewed_at
+  FROM (SELECT {_r.clean('ipp_a')} AS a, {_r.clean('ipp_b')} AS b, * FROM review_pairs)),
+cur AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ipp_a, ipp_b ORDER BY reviewed_at DESC, pair_id DESC) AS rn,
+                        count(*) OVER (PARTITION BY ipp_a, ipp_b) AS reviews FROM r) WHERE rn = 1)"""
+
+CURRENT_REVIEW_DECISIONS_SQL = f"""WITH {_ORDERED_REVIEWS}
+SELECT ipp_a, ipp_b, decision, reviewer, reviewed_at, reviews FROM cur"""
+
+REVIEWER_AGREEMENT_SQL = f"""WITH {_ORDERED_REVIEWS}
+SELECT r.reviewer, count(*) AS reviews,
+       count(*) FILTER (WHERE r.pair_id <> c.pair_id) AS superseded,
+       count(*) FILTER (WHERE r.pair_id <> c.pair_id AND r.decision IS DISTINCT FROM c.decision) AS overturned
+FROM r JOIN cur c ON r.ipp_a IS NOT DISTINCT FROM c.ipp_a AND r.ipp_b IS NOT DISTINCT FROM c.ipp_b
+GROUP BY r.reviewer"""

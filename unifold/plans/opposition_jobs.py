@@ -13,6 +13,7 @@ from unifold.operators.identity import crosswalk
 from unifold.plans.patients import extension_entry, opposition_answers, opposition_status
 from unifold.plans.settings import DEFAULT_OPT_OUT_URL
 from unifold.sources.tables import OPPOSITION, REGISTRY, read_table
+from unifold.functions import reference_sql as _r
 
 DEFAULT_STATUS_DAY = dt.date(2024, 6, 30)
 LATE_AFTER_DAYS = 30
@@ -123,3 +124,48 @@ def answers_per_day(answers: DataFrame, grace_days: int = LATE_AFTER_DAYS) -> Da
         & (F.col("loaded_at") < F.date_add(F.col("collection_date"), grace_days + 1).cast("timestamp_ntz"))
     )
     return on_time.groupBy("collection_date", "answer").agg(F.count(F.lit(1)).alias("n"))
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+_ANSWERS_CTE = f"""{_r.crosswalk_cte()},
+{_r.rekeyed('research_opposition', 'o')},
+a AS (SELECT canonical_ipp, {_r.answer('opposition')} AS research_opposition,
+             {_r.date('date_recueil')} AS collection_date, loaded_at FROM o)"""
+
+_STATUS_ORDER = "(research_opposition IS NOT NULL) DESC, collection_date DESC NULLS LAST, research_opposition DESC NULLS LAST"
+
+OPPOSITION_STATUS_SQL = f"""WITH {_ANSWERS_CTE}
+SELECT canonical_ipp, research_opposition, collection_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY canonical_ipp ORDER BY {_STATUS_ORDER}) AS rn FROM a) WHERE rn = 1"""
+
+OPPOSITION_KNOWN_ON_SQL = f"""WITH {_ANSWERS_CTE}
+SELECT canonical_ipp, research_opposition, collection_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY canonical_ipp ORDER BY {_STATUS_ORDER}) AS rn FROM a
+  WHERE collection_date <= DATE '{DEFAULT_STATUS_DAY.isoformat()}'
+    AND loaded_at < DATE '{DEFAULT_STATUS_DAY.isoformat()}' + INTERVAL 1 DAY) WHERE rn = 1"""
+
+OPPOSITION_CONFLICTS_SQL = f"""WITH {_ANSWERS_CTE}
+SELECT canonical_ipp, collection_date,
+       count(*) FILTER (WHERE research_opposition) AS n_true,
+       count(*) FILTER (WHERE NOT research_opposition) AS n_false
+FROM a WHERE collection_date IS NOT NULL GROUP BY 1, 2
+HAVING count(*) FILTER (WHERE research_opposition) > 0 AND count(*) FILTER (WHERE NOT research_opposition) > 0"""
+
+OPPOSITION_CHANGES_SQL = f"""WITH {_ANSWERS_CTE},
+d AS (SELECT canonical_ipp, collection_date, bool_or(research_opposition) AS answer FROM a
+      WHERE research_opposition IS NOT NULL AND collection_date IS NOT NULL GROUP BY 1, 2),
+l AS (SELECT *, lag(answer) OVER (PARTITION BY canonical_ipp ORDER BY collection_date) AS from_value FROM d)
+SELECT canonical_ipp, collection_date AS change_date, from_value, answer AS to_value FROM l
+WHERE from_value IS NOT NULL AND from_value <> answer"""
+
+LATE_ARRIVAL_SQL = f"""
+SELECT CAST(date_trunc('month', d) AS DATE) AS collection_month, count(*) AS n_rows,
+       count(*) FILTER (WHERE CAST(loaded_at AS DATE) - d > {LATE_AFTER_DAYS}) AS late_rows,
+       CAST(max(CAST(loaded_at AS DATE) - d) AS INTEGER) AS max_delay_days
+FROM (SELECT {_r.date('date_recueil')} AS d, loaded_at FROM research_opposition) WHERE d IS NOT NULL GROUP BY 1"""
+
+DAILY_ANSWER_COUNTS_SQL = f"""
+SELECT d AS collection_date, answer, count(*) AS n FROM (
+  SELECT {_r.answer('opposition')} AS answer, {_r.date('date_recueil')} AS d, loaded_at FROM research_opposition)
+WHERE d IS NOT NULL AND loaded_at < d + INTERVAL {LATE_AFTER_DAYS + 1} DAY GROUP BY 1, 2"""

@@ -18,6 +18,7 @@ from unifold.plans.patients import (
 )
 from unifold.plans.settings import DEFAULT_AS_OF
 from unifold.sources.tables import PATIENTS, REGISTRY, read_table
+from unifold.functions import reference_sql as _r
 
 # Raw patient feed column -> target layout column, in output order.
 PATIENT_LAYOUT = (
@@ -228,3 +229,84 @@ def similar_name_pairs(spark: SparkSession, root: str, threshold: float = 0.6) -
     return pairs.select(
         F.col("id_a").alias("canonical_a"), F.col("id_b").alias("canonical_b"), "similarity"
     )
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+
+def _clean_patients_cte() -> str:
+    return f"""{_r.crosswalk_cte()},
+{_r.rekeyed('patient_records', 'p')},
+c AS (
+  SELECT ipp, canonical_ipp, {_r.up('nom_naissance')} AS family_name, {_r.up('nom_usuel')} AS usual_name,
+         {_r.given_names('prenoms')} AS given_names, {_r.date('date_naissance')} AS birth_date,
+         {_r.gender('sexe')} AS gender, {_r.date('date_deces')} AS deceased_date,
+         {_r.date('date_fin_validite')} AS validity_end_date, loaded_at, nom_usuel
+  FROM p)"""
+
+
+SURVIVOR_ORDER_SQL = """(validity_end_date IS NULL) DESC, (birth_date IS NOT NULL) DESC, (family_name IS NOT NULL) DESC,
+  ipp DESC NULLS LAST, canonical_ipp ASC NULLS LAST, family_name ASC NULLS LAST, usual_name ASC NULLS LAST,
+  CAST(to_json(given_names) AS VARCHAR) ASC NULLS LAST, birth_date ASC NULLS LAST, gender ASC NULLS LAST,
+  deceased_date ASC NULLS LAST, validity_end_date ASC NULLS LAST"""
+
+CLEAN_COLUMNS_SQL = "ipp, canonical_ipp, family_name, usual_name, given_names, birth_date, gender, deceased_date, validity_end_date"
+
+
+def survivors_cte() -> str:
+    """``s``: one survivor per canonical id, after ``c`` (clean patients)."""
+    return f"""{_clean_patients_cte()},
+s AS (SELECT {CLEAN_COLUMNS_SQL} FROM (
+  SELECT *, row_number() OVER (PARTITION BY canonical_ipp ORDER BY {SURVIVOR_ORDER_SQL}) AS rn FROM c) WHERE rn = 1)"""
+
+
+CLEAN_PATIENTS_SQL = f"WITH {_clean_patients_cte()} SELECT {CLEAN_COLUMNS_SQL} FROM c"
+
+SURVIVOR_RECORDS_SQL = f"WITH {survivors_cte()} SELECT * FROM s"
+
+CONFORM_PATIENT_COLUMNS_SQL = "SELECT " + ", ".join(f"{src} AS {dst}" for src, dst in PATIENT_LAYOUT) + " FROM patient_records"
+
+ACTIVE_AS_OF_SQL = f"""WITH {survivors_cte()}
+SELECT canonical_ipp, validity_end_date,
+       validity_end_date IS NULL OR validity_end_date >= DATE '{DEFAULT_AS_OF.isoformat()}' AS active FROM s"""
+
+COUNT_PATIENTS_SQL = f"""WITH {_clean_patients_cte()}
+SELECT count(DISTINCT canonical_ipp) + max(CASE WHEN canonical_ipp IS NULL THEN 1 ELSE 0 END) AS patients FROM c"""
+
+DECEASED_ACTIVE_SQL = f"""WITH {survivors_cte()}
+SELECT canonical_ipp, deceased_date, validity_end_date FROM s
+WHERE deceased_date IS NOT NULL
+  AND (validity_end_date IS NULL OR validity_end_date >= DATE '{DEFAULT_AS_OF.isoformat()}')"""
+
+CONFLICTING_ATTRIBUTES_SQL = f"""WITH {_clean_patients_cte()}
+SELECT canonical_ipp, count(DISTINCT birth_date) AS birth_dates,
+       count(DISTINCT CASE WHEN gender <> 'unknown' THEN gender END) AS genders, count(*) AS records
+FROM c WHERE canonical_ipp IS NOT NULL GROUP BY canonical_ipp
+HAVING count(DISTINCT birth_date) >= 2 OR count(DISTINCT CASE WHEN gender <> 'unknown' THEN gender END) >= 2"""
+
+LATEST_USUAL_NAME_SQL = f"""WITH {_clean_patients_cte()}
+SELECT canonical_ipp, usual_name, CASE WHEN usual_name IS NOT NULL THEN loaded_at END AS loaded_at FROM (
+  SELECT canonical_ipp, usual_name, loaded_at,
+         row_number() OVER (PARTITION BY canonical_ipp
+           ORDER BY (usual_name IS NOT NULL) DESC, loaded_at DESC NULLS LAST, usual_name ASC NULLS LAST) AS rn
+  FROM c) WHERE rn = 1"""
+
+DUPLICATE_CANDIDATES_SQL = f"""WITH {survivors_cte()},
+b AS (SELECT canonical_ipp, family_name, birth_date, gender, given_names[1] AS first_given FROM s
+      WHERE canonical_ipp IS NOT NULL AND birth_date IS NOT NULL AND gender <> 'unknown')
+SELECT a.canonical_ipp AS canonical_a, z.canonical_ipp AS canonical_b,
+       coalesce(a.family_name = z.family_name, false) AS same_family,
+       coalesce(a.first_given = z.first_given, false) AS same_first_given
+FROM b a JOIN b z ON a.birth_date = z.birth_date AND a.gender = z.gender AND a.canonical_ipp < z.canonical_ipp
+WHERE a.family_name = z.family_name OR a.first_given = z.first_given"""
+
+SURVIVOR_DECISION_REASONS_SQL = f"""WITH {_clean_patients_cte()},
+d AS (SELECT DISTINCT {CLEAN_COLUMNS_SQL} FROM c),
+r AS (SELECT *, row_number() OVER (PARTITION BY canonical_ipp ORDER BY {SURVIVOR_ORDER_SQL}) AS rn,
+             count(*) OVER (PARTITION BY canonical_ipp) AS records FROM d)
+SELECT f.canonical_ipp, f.records,
+  CASE WHEN (f.validity_end_date IS NULL) <> (g.validity_end_date IS NULL) THEN 'validity'
+       WHEN (f.birth_date IS NULL) <> (g.birth_date IS NULL) THEN 'birth_date'
+       WHEN (f.family_name IS NULL) <> (g.family_name IS NULL) THEN 'family_name'
+       WHEN f.ipp IS DISTINCT FROM g.ipp THEN 'ipp' ELSE 'tie_break' END AS decided_by
+FROM r f JOIN r g ON f.canonical_ipp IS NOT DISTINCT FROM g.canonical_ipp AND f.rn = 1 AND g.rn = 2"""
