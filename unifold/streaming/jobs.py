@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from unifold.operators.identity import crosswalk, rekey
 from unifold.plans.incremental import documents_for, touched_ids, upsert_documents, write_version
@@ -134,7 +135,7 @@ class DocumentStream:
         self.settings = settings
 
     def _raw(self, name: str) -> DataFrame:
-        schema = self.schemas[name].add("batch", "long")
+        schema = StructType(self.schemas[name].fields + [StructField("batch", LongType())])
         return self.spark.read.schema(schema).parquet(f"{self.raw_root}/{name}")
 
     def _feeds(self, cond) -> Feeds:
