@@ -237,6 +237,35 @@ def id_link_components(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def canonical_id_fan_in(spark: SparkSession, root: str) -> DataFrame:
+    """Per canonical id: registered ids resolving to it and feed rows filed under them.
+
+    Rows are counted per cleaned id first; only those counts meet the crosswalk,
+    and a final aggregate sums them per canonical id.
+    """
+    xwalk = crosswalk(read_table(spark, root, REGISTRY)).filter(F.col("ipp").isNotNull())
+    registered = xwalk.groupBy("canonical_ipp").agg(F.count(F.lit(1)).alias("registered_ids"))
+    mapping = xwalk.select("ipp", F.col("canonical_ipp").alias("mapped"))
+    parts = []
+    for table, column in ((PATIENTS, "patient_rows"), (ADDRESSES, "address_rows"), (OPPOSITION, "answer_rows")):
+        counts = (
+            read_table(spark, root, table)
+            .groupBy(blank_to_null(F.col("ipp")).alias("ipp"))
+            .agg(F.count(F.lit(1)).alias("n"))
+            .join(mapping, "ipp", "left")
+            .select(F.coalesce(F.col("mapped"), F.col("ipp")).alias("canonical_ipp"), F.lit(column).alias("kind"), "n")
+        )
+        parts.append(counts)
+    rows = reduce(DataFrame.unionByName, parts).filter(F.col("canonical_ipp").isNotNull())
+    per_kind = rows.groupBy("canonical_ipp").pivot("kind", ["patient_rows", "address_rows", "answer_rows"]).agg(F.sum("n"))
+    joined = registered.join(per_kind, "canonical_ipp", "full_outer")
+    return joined.select(
+        "canonical_ipp",
+        F.coalesce(F.col("registered_ids"), F.lit(0)).cast("long").alias("registered_ids"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("patient_rows", "address_rows", "answer_rows")],
+    )
+
+
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
 
 
@@ -319,3 +348,13 @@ rows AS (
   UNION ALL SELECT 'research_opposition', {_r.clean('ipp')}, loaded_at FROM research_opposition)
 SELECT source_table, r.ipp, count(*) AS late_rows FROM rows r JOIN retired x ON x.ipp = r.ipp
 WHERE CAST(r.loaded_at AS DATE) > x.d GROUP BY 1, 2"""
+
+CANONICAL_ID_FAN_IN_SQL = f"""WITH {_r.crosswalk_cte()},
+reg AS (SELECT canonical_ipp, count(*) AS registered_ids FROM xwalk WHERE ipp IS NOT NULL GROUP BY 1),
+{_r.rekeyed('patient_records', 'p')}, {_r.rekeyed('patient_addresses', 'a')}, {_r.rekeyed('research_opposition', 'o')},
+rows AS (SELECT canonical_ipp, 'p' AS k FROM p UNION ALL SELECT canonical_ipp, 'a' FROM a UNION ALL SELECT canonical_ipp, 'o' FROM o),
+per AS (SELECT canonical_ipp, count(*) FILTER (WHERE k = 'p') AS patient_rows, count(*) FILTER (WHERE k = 'a') AS address_rows,
+               count(*) FILTER (WHERE k = 'o') AS answer_rows FROM rows WHERE canonical_ipp IS NOT NULL GROUP BY 1)
+SELECT coalesce(reg.canonical_ipp, per.canonical_ipp) AS canonical_ipp, coalesce(registered_ids, 0) AS registered_ids,
+       coalesce(patient_rows, 0) AS patient_rows, coalesce(address_rows, 0) AS address_rows, coalesce(answer_rows, 0) AS answer_rows
+FROM reg FULL OUTER JOIN per ON reg.canonical_ipp = per.canonical_ipp"""
