@@ -2,7 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
 
 from unifold.operators.graph import connected_components, follow_chains
 from unifold.operators.identity import crosswalk, rekey, resolve_canonical

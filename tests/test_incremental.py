@@ -44,7 +44,7 @@ def test_history_matches_snapshots(spark, odd):
         if text is not None:
             want.append((key, text, start, None))
     got = [((r.canonical_ipp or ""), r.patient_json, r.valid_from, r.valid_to)
-           for r in document_history(feeds, months).collect()]
+           for r in document_history(feeds, months[0], months[-1]).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
 
 

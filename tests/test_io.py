@@ -5,7 +5,6 @@ import io
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from unifold.plans.ingest_jobs import header_report, ingest_drops, parse_drops, read_raw_records
 from unifold.sources.delimited import parse_csv_texts, read_delimited

@@ -4,7 +4,6 @@ import datetime as dt
 import itertools
 import random
 
-from pyspark.sql import functions as F
 
 from unifold.operators.similarity import similar_pairs
 from unifold.plans.address_jobs import overlapping_periods

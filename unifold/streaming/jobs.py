@@ -12,7 +12,6 @@ from unifold.operators.identity import crosswalk, rekey
 from unifold.plans.incremental import documents_for, touched_ids, upsert_documents, write_version
 from unifold.plans.ingest_jobs import ingest_drops, read_raw_records
 from unifold.plans.opposition_jobs import LATE_AFTER_DAYS
-from unifold.plans.patients import answer_order
 from unifold.plans.settings import DocumentSettings
 from unifold.functions.codes import recode_opposition
 from unifold.functions.dates import parse_mixed_date
