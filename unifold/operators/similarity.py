@@ -2,17 +2,19 @@
 
 Two names are compared through their sets of 3-character substrings (Jaccard
 similarity). Rather than comparing every pair in a block, each name emits only
-the first ``|A| - ceil(t * |A|) + 1`` grams of its sorted gram set; two sets with
-Jaccard >= t always share one of those prefix grams, so joining on (block, gram)
-finds every qualifying pair without enumerating the others, and the exact
-similarity is then computed only for those candidates.
+the first ``|A| - ceil(t * |A|) + 1`` grams of its gram set under one global
+order; two sets with Jaccard >= t always share one of those prefix grams, so
+joining on (block, gram) finds every qualifying pair without enumerating the
+others, and the exact similarity is then computed only for those candidates.
+The global order puts the rarest grams first, so the join keys are selective and
+a gram shared by many names rarely appears in a prefix.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -44,11 +46,17 @@ def similar_pairs(
         F.col(block_col).alias("block"),
         F.col(text_col).alias("text"),
     ).withColumn("grams", trigram_set(F.col("text")))
+    exploded = base.select("id", "block", "text", "grams", F.explode("grams").alias("gram"))
+    # one global gram order, rarest first, so that prefixes are made of selective grams
+    frequency = exploded.groupBy("gram").agg(F.count(F.lit(1)).alias("gram_rows"))
+    by_rarity = Window.partitionBy("id", "block", "text").orderBy("gram_rows", "gram")
     size = F.size("grams")
     prefix_len = size - F.ceil(size * F.lit(threshold) - F.lit(1e-9)) + 1
-    prefixed = base.select(
-        "id", "block", "text", "grams",
-        F.explode(F.slice(F.col("grams"), 1, prefix_len)).alias("gram"),
+    prefixed = (
+        exploded.join(frequency, "gram")
+        .withColumn("gram_rank", F.row_number().over(by_rarity))
+        .filter(F.col("gram_rank") <= prefix_len)
+        .select("id", "block", "text", "grams", "gram")
     )
     a = prefixed.alias("a")
     b = prefixed.alias("b")
