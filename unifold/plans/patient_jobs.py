@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from unifold.functions.text import normalize_upper
+from unifold.functions.text import blank_to_null, normalize_upper
 from unifold.operators.identity import crosswalk, rekey
 from unifold.operators.ranking import keep_first
 from unifold.operators.similarity import similar_pairs
@@ -150,15 +150,19 @@ def latest_usual_name(spark: SparkSession, root: str) -> DataFrame:
 def distinct_patients_monthly(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct canonical patients touched per load month (HyperLogLog++).
 
-    Distinct (month, id) pairs are formed first, so the crosswalk join sees each id
-    at most once per month.
+    Rows are first reduced to one row per cleaned id holding its set of load
+    months (a map-side partial aggregate; at most one entry per month), so the
+    crosswalk join sees each id once; only fixed-size sketches are then shuffled
+    per month.
     """
     patients = read_table(spark, root, PATIENTS)
-    month_ids = patients.select(
-        F.trunc(F.to_date(F.col("loaded_at")), "month").alias("load_month"), "ipp"
+    months_per_id = patients.groupBy(blank_to_null(F.col("ipp")).alias("ipp")).agg(
+        F.collect_set(F.trunc(F.to_date(F.col("loaded_at")), "month")).alias("months")
+    )
+    keyed = rekey(months_per_id, crosswalk(read_table(spark, root, REGISTRY)))
+    per_month = keyed.filter(F.col("canonical_ipp").isNotNull()).select(
+        "canonical_ipp", F.explode("months").alias("load_month")
     )
-    keyed = rekey(month_ids, crosswalk(read_table(spark, root, REGISTRY)))
-    per_month = keyed.filter(F.col("canonical_ipp").isNotNull()).select("load_month", "canonical_ipp").distinct()
     return per_month.groupBy("load_month").agg(
         F.approx_count_distinct("canonical_ipp", rsd).cast("double").alias("patients_est")
     )
