@@ -56,6 +56,12 @@ def split_records(body: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 0)
 
 
+def first_record(body: Column) -> Column:
+    """The first record (the header) of a whole CSV text, read without splitting the rest."""
+    text = F.regexp_replace(body, f"^{BOM}", "")
+    return F.regexp_extract(text, f"^[\\r\\n]*({RECORD_PATTERN})", 1)
+
+
 def split_fields(record: Column) -> Column:
     """One CSV record to its field values: unquoted, doubled quotes undone, empty to null."""
     raw = F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1)
