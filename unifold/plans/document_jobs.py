@@ -273,3 +273,84 @@ FROM s LEFT JOIN h ON h.canonical_ipp = s.canonical_ipp LEFT JOIN o ON o.canonic
 DOCUMENT_JSON_SQL = _document_json_sql()
 
 FIRST_DOCUMENTS_SQL = f"SELECT * FROM ({DOCUMENT_JSON_SQL}) ORDER BY canonical_ipp ASC NULLS FIRST LIMIT 5"
+
+
+def _document_parts_sql(settings: DocumentSettings = DocumentSettings()) -> str:
+    """CTEs ``s`` (survivors), ``u``/``l`` (address rows), ``h`` (address lists), ``o`` (answers)
+    and ``d`` (one row per document with its parts)."""
+    address = (
+        "{'use': use, 'line': [line], 'city': city, 'postalCode': postal_code, 'country': country, "
+        "'period': {'start': strftime(period_start, '%Y-%m-%d'), 'end': strftime(period_end, '%Y-%m-%d')}}"
+    )
+    return f"""{survivors_cte()}, {usable_addresses_cte()}, {latest_addresses_cte()},
+h AS (SELECT canonical_ipp,
+             list({address} ORDER BY line ASC NULLS FIRST, postal_code ASC NULLS FIRST, city ASC NULLS FIRST) AS address
+      FROM l GROUP BY canonical_ipp),
+o AS (SELECT canonical_ipp, research_opposition, collection_date FROM ({OPPOSITION_STATUS_SQL})),
+d AS (SELECT s.*, h.address, o.research_opposition, o.collection_date,
+             s.validity_end_date IS NULL OR s.validity_end_date >= DATE '{settings.as_of.isoformat()}' AS active
+      FROM s LEFT JOIN h ON h.canonical_ipp = s.canonical_ipp LEFT JOIN o ON o.canonical_ipp = s.canonical_ipp)"""
+
+
+_PARTS = _document_parts_sql()
+_SETTINGS = DocumentSettings()
+
+ENRICHED_SURVIVORS_SQL = f"WITH {_PARTS} SELECT canonical_ipp, address, research_opposition, collection_date FROM d"
+
+IDENTIFIERS_SQL = f"""WITH {_PARTS}
+SELECT canonical_ipp, [{{'system': '{_SETTINGS.id_system}', 'value': canonical_ipp}}] AS identifier FROM s"""
+
+NAMES_SQL = f"""WITH {_PARTS}
+SELECT canonical_ipp,
+  CASE WHEN usual_name IS NOT NULL AND family_name IS NOT NULL AND usual_name <> family_name
+       THEN [{{'use': 'official', 'family': family_name, 'given': given_names}},
+             {{'use': 'usual', 'family': usual_name, 'given': given_names}}]
+       ELSE [{{'use': 'official', 'family': family_name, 'given': given_names}}] END AS name
+FROM s"""
+
+FLATTENED_DOCUMENTS_SQL = f"""WITH {_PARTS},
+numbered AS (SELECT *, CAST(row_number() OVER (PARTITION BY canonical_ipp
+                 ORDER BY line ASC NULLS FIRST, postal_code ASC NULLS FIRST, city ASC NULLS FIRST) AS INTEGER) AS address_pos FROM l)
+SELECT d.canonical_ipp, n.address_pos, d.gender, d.birth_date, d.active, d.research_opposition AS opted_out,
+       d.family_name AS family, n.use, n.line, n.city, n.postal_code, n.country, n.period_start, n.period_end
+FROM d LEFT JOIN numbered n ON n.canonical_ipp = d.canonical_ipp"""
+
+STRUCTURE_VIOLATIONS_SQL = f"""WITH {_PARTS},
+flags AS (
+  SELECT canonical_ipp, list_filter([
+    CASE WHEN canonical_ipp IS NULL THEN 'missing_id' END,
+    CASE WHEN family_name IS NULL THEN 'missing_family' END,
+    CASE WHEN given_names IS NULL OR len(given_names) = 0
+              OR len(list_filter(given_names, lambda x: x IS NULL)) > 0 THEN 'empty_given' END,
+    CASE WHEN birth_date IS NULL THEN 'missing_birth_date' END,
+    CASE WHEN gender = 'unknown' THEN 'gender_unknown' END,
+    CASE WHEN len(list_filter(address, lambda a: a.period.start IS NULL)) > 0 THEN 'address_without_start' END,
+    CASE WHEN len(list_filter(address, lambda a: a.postalCode IS NULL)) > 0 THEN 'address_without_postal_code' END,
+    CASE WHEN deceased_date < birth_date THEN 'death_before_birth' END
+  ], lambda x: x IS NOT NULL) AS rules FROM d)
+SELECT canonical_ipp, unnest(rules) AS rule FROM flags"""
+
+SUMMARY_BY_GENDER_SQL = f"""WITH {_PARTS}
+SELECT gender, count(*) AS patients, count(*) FILTER (WHERE active) AS active,
+       count(*) FILTER (WHERE deceased_date IS NOT NULL) AS deceased,
+       count(*) FILTER (WHERE research_opposition) AS opted_out,
+       count(*) FILTER (WHERE NOT research_opposition) AS opted_in,
+       count(*) FILTER (WHERE research_opposition IS NULL) AS no_answer,
+       count(*) FILTER (WHERE address IS NULL) AS no_address
+FROM d GROUP BY gender"""
+
+RESEARCH_ELIGIBLE_SQL = f"""WITH {_PARTS}
+SELECT canonical_ipp, research_opposition IS NOT NULL AS answer_known FROM d
+WHERE canonical_ipp IS NOT NULL AND active AND deceased_date IS NULL
+  AND (research_opposition IS NULL OR NOT research_opposition)"""
+
+CURRENT_HOME_ADDRESS_SQL = f"""WITH {_PARTS},
+numbered AS (SELECT *, row_number() OVER (PARTITION BY canonical_ipp
+                 ORDER BY line ASC NULLS FIRST, postal_code ASC NULLS FIRST, city ASC NULLS FIRST) AS pos FROM l),
+best AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY canonical_ipp ORDER BY period_start DESC NULLS LAST, pos ASC) AS rn
+  FROM numbered WHERE use = 'home') WHERE rn = 1)
+SELECT b.canonical_ipp,
+  {{'use': use, 'line': [line], 'city': city, 'postalCode': postal_code, 'country': country,
+   'period': {{'start': strftime(period_start, '%Y-%m-%d'), 'end': strftime(period_end, '%Y-%m-%d')}}}} AS address
+FROM best b JOIN s ON s.canonical_ipp = b.canonical_ipp"""

@@ -169,3 +169,8 @@ DAILY_ANSWER_COUNTS_SQL = f"""
 SELECT d AS collection_date, answer, count(*) AS n FROM (
   SELECT {_r.answer('opposition')} AS answer, {_r.date('date_recueil')} AS d, loaded_at FROM research_opposition)
 WHERE d IS NOT NULL AND loaded_at < d + INTERVAL {LATE_AFTER_DAYS + 1} DAY GROUP BY 1, 2"""
+
+EXTENSIONS_SQL = f"""SELECT canonical_ipp,
+  CASE WHEN research_opposition IS NOT NULL
+       THEN [{{'url': '{DEFAULT_OPT_OUT_URL}', 'valueBoolean': research_opposition}}] END AS extension
+FROM ({OPPOSITION_STATUS_SQL})"""

@@ -21,9 +21,21 @@ CSV_DROPS = "csv_drops"
 FEED_TABLES = (PATIENTS, REGISTRY, ADDRESSES, OPPOSITION)
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``<root>/<name>.parquet``; filters and projections push down to the scan."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+    """Read ``<root>/<name>.parquet``; filters and projections push down to the scan.
+
+    A table landed as a few unsplittable files (one row group each) scans in
+    fewer tasks than the cluster has cores, and every per-row cleaning step
+    before the first shuffle would run in those few tasks. With ``spread``, such
+    a scan is redistributed evenly over the default parallelism; a table that
+    already scans in enough tasks is returned untouched.
+    """
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    if spread:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
+    return df
 
 
 @dataclass(frozen=True)
