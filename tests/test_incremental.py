@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from unifold.plans.history_jobs import document_history, month_starts, upsert_run
 from unifold.plans.opposition_jobs import current_opposition
 from unifold.plans.patients import consolidate
-from unifold.sources.tables import FEED_TABLES, OPPOSITION, REGISTRY, read_feeds, read_table
+from unifold.sources.tables import FEED_TABLES, OPPOSITION, REGISTRY, ntz_literal, read_feeds, read_table
 from unifold.streaming.jobs import document_stream, opposition_status_stream
 from unifold.streaming.sources import table_stream
 from unifold.streaming.tables import current_table
@@ -54,9 +54,9 @@ def land_slices(spark, src, folder, name, cuts):
     for k in range(len(bounds) - 1):
         part = df
         if bounds[k] is not None:
-            part = part.filter(F.col("loaded_at") >= F.lit(bounds[k]).cast("timestamp_ntz"))
+            part = part.filter(F.col("loaded_at") >= ntz_literal(bounds[k]))
         if bounds[k + 1] is not None:
-            part = part.filter(F.col("loaded_at") < F.lit(bounds[k + 1]).cast("timestamp_ntz"))
+            part = part.filter(F.col("loaded_at") < ntz_literal(bounds[k + 1]))
         part.toPandas().to_parquet(f"{folder}/{name}_{k}.parquet", index=False, coerce_timestamps="us")
 
 

@@ -25,7 +25,7 @@ from unifold.operators.identity import crosswalk
 from unifold.plans.patients import consolidate_with
 from unifold.plans.settings import DocumentSettings
 from unifold.session import cut_lineage
-from unifold.sources.tables import Feeds
+from unifold.sources.tables import Feeds, ntz_literal
 
 
 def _ids(df: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def apply_window(
     before = crosswalk(feeds.loaded_before(start).registry)
     upto = feeds.loaded_before(end)
     after = crosswalk(upto.registry)
-    batch = upto.where(F.col("loaded_at") >= F.lit(start).cast("timestamp_ntz"))
+    batch = upto.where(F.col("loaded_at") >= ntz_literal(start))
     touched = cut_lineage(touched_ids(batch, before, after))
     fresh = documents_for(upto, after, touched, settings)
     return upsert_documents(target, fresh, touched)
@@ -106,7 +106,7 @@ def changed_documents(
     """
     old_feeds, new_feeds = feeds.loaded_before(t0), feeds.loaded_before(t1)
     before, after = crosswalk(old_feeds.registry), crosswalk(new_feeds.registry)
-    batch = new_feeds.where(F.col("loaded_at") >= F.lit(t0).cast("timestamp_ntz"))
+    batch = new_feeds.where(F.col("loaded_at") >= ntz_literal(t0))
     touched = cut_lineage(touched_ids(batch, before, after))
     old = documents_for(old_feeds, before, touched, settings).select("canonical_ipp", F.col("patient_json").alias("old_json"))
     new = documents_for(new_feeds, after, touched, settings).select("canonical_ipp", F.col("patient_json").alias("new_json"))

@@ -6,6 +6,7 @@ Each feed is one table whose columns are nullable strings exactly as sent, plus
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +39,19 @@ def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -
     return df
 
 
+def ntz_literal(ts) -> Column:
+    """A ``timestamp_ntz`` literal that does not depend on any time zone.
+
+    Accepts a ``datetime``, a ``date`` (midnight) or ISO text; a Python datetime is
+    passed as text so that neither the Python nor the session time zone shifts it.
+    """
+    if isinstance(ts, dt.datetime):
+        ts = ts.replace(tzinfo=None).isoformat(sep=" ")
+    elif isinstance(ts, dt.date):
+        ts = ts.isoformat()
+    return F.lit(str(ts)).cast("timestamp_ntz")
+
+
 @dataclass(frozen=True)
 class Feeds:
     """The four raw identity feeds, as DataFrames of string columns."""
@@ -58,7 +72,7 @@ class Feeds:
 
     def loaded_before(self, ts) -> "Feeds":
         """The feeds as they stood before landing time ``ts`` (exclusive)."""
-        return self.where(F.col("loaded_at") < F.lit(ts).cast("timestamp_ntz"))
+        return self.where(F.col("loaded_at") < ntz_literal(ts))
 
     def items(self) -> list[tuple[str, DataFrame]]:
         return [
