@@ -22,23 +22,31 @@ CSV_DROPS = "csv_drops"
 FEED_TABLES = (PATIENTS, REGISTRY, ADDRESSES, OPPOSITION)
 
 
-def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
-    """Read ``<root>/<name>.parquet``; filters and projections push down to the scan.
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Redistribute a scan that yields fewer partitions than the default parallelism.
 
     A table landed as a few unsplittable files (one row group each) scans in
     fewer tasks than the cluster has cores, and every per-row cleaning step
-    before the first shuffle would run in those few tasks. With ``spread``, such
-    a scan is redistributed evenly over the default parallelism; a table that
-    already scans in enough tasks is returned untouched.
+    before the first shuffle would run in those few tasks. Such a scan is spread
+    evenly over the default parallelism; a scan that already has enough tasks is
+    returned untouched.
     """
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    if spread:
-        target = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
-            df = df.repartition(target)
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
     return df
 
 
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+    """Read ``<root>/<name>.parquet``; filters and projections push down to the scan.
+
+    With ``spread`` (the default), a narrow scan is spread over the default
+    parallelism (see ``spread_narrow_scan``).
+    """
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spread_narrow_scan(df) if spread else df
+
+
 def ntz_literal(ts) -> Column:
     """A ``timestamp_ntz`` literal that does not depend on any time zone.
 

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from unifold.operators.identity import crosswalk, rekey
 from unifold.plans.incremental import documents_for, touched_ids, upsert_documents, write_version
@@ -16,7 +16,7 @@ from unifold.plans.settings import DocumentSettings
 from unifold.functions.codes import recode_opposition
 from unifold.functions.dates import parse_mixed_date
 from unifold.session import cut_lineage, scratch_path
-from unifold.sources.tables import CSV_DROPS, FEED_TABLES, OPPOSITION, REGISTRY, Feeds, read_table
+from unifold.sources.tables import CSV_DROPS, FEED_TABLES, OPPOSITION, REGISTRY, Feeds, read_table, spread_narrow_scan
 from unifold.streaming.sources import run_to_completion, table_stream
 from unifold.streaming.tables import current_table, previous_version, upsert_batch
 
@@ -120,10 +120,10 @@ def _feed_union(streams: dict[str, DataFrame]) -> DataFrame:
 class DocumentStream:
     """Micro-batch maintenance of the documents table from the four feed streams.
 
-    Each batch's rows are first stored in raw tables partitioned by batch id (a
-    replayed batch overwrites its own partition); the documents the batch touches
-    are then rebuilt from the raw rows up to that batch and upserted into a new
-    version of the documents table.
+    Each batch's rows are first stored in one raw table partitioned by feed and
+    batch id (a replayed batch overwrites its own partitions, in a single write);
+    the documents the batch touches are then rebuilt from the raw rows up to that
+    batch and upserted into a new version of the documents table.
     """
 
     def __init__(self, spark: SparkSession, schemas: dict, raw_root: str, docs_root: str, settings: DocumentSettings):
@@ -132,26 +132,31 @@ class DocumentStream:
         self.raw_root = raw_root
         self.docs_root = docs_root
         self.settings = settings
+        columns: dict[str, StructField] = {}
+        for schema in schemas.values():
+            for field in schema.fields:
+                columns.setdefault(field.name, field)
+        self.raw_schema = StructType(
+            list(columns.values()) + [StructField("source_table", StringType()), StructField("batch", LongType())]
+        )
 
     def _raw(self, name: str) -> DataFrame:
-        schema = StructType(self.schemas[name].fields + [StructField("batch", LongType())])
-        return self.spark.read.schema(schema).parquet(f"{self.raw_root}/{name}")
+        rows = self.spark.read.schema(self.raw_schema).parquet(self.raw_root)
+        return rows.filter(F.col("source_table") == name).select(*self.schemas[name].fieldNames(), "batch")
 
     def _feeds(self, cond) -> Feeds:
         return Feeds(*[self._raw(name).filter(cond).drop("batch") for name in FEED_TABLES])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        for name in FEED_TABLES:
-            rows = batch.filter(F.col("source_table") == name).select(*self.schemas[name].fieldNames())
-            (
-                rows.withColumn("batch", F.lit(batch_id).cast("long"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch")
-                .parquet(f"{self.raw_root}/{name}")
-            )
-        batch.unpersist()
+        # stored spread out, so that every later read of the raw rows runs on all cores
+        rows = spread_narrow_scan(batch).select(*[F.col(f.name) for f in self.raw_schema.fields if f.name != "batch"])
+        (
+            rows.withColumn("batch", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("source_table", "batch")
+            .parquet(self.raw_root)
+        )
         upto = self._feeds(F.col("batch") <= batch_id)
         before = crosswalk(self._feeds(F.col("batch") < batch_id).registry)
         after = crosswalk(upto.registry)
