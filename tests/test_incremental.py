@@ -89,3 +89,39 @@ def test_status_stream_equals_batch(spark, odd):
     got = sorted(map(str, current_table(spark, f"{work}/table").select("canonical_ipp", "research_opposition", "collection_date").collect()))
     want = sorted(map(str, current_opposition(spark, odd).collect()))
     assert got == want
+
+
+def test_daily_counts_stream_restart_equals_batch(spark, odd):
+    from unifold.plans.opposition_jobs import answers_per_day
+    from unifold.streaming.jobs import daily_answer_counts_stream
+
+    landing = tempfile.mkdtemp(prefix="landing-")
+    work = tempfile.mkdtemp(prefix="daily-")
+    land_slices(spark, odd, landing, OPPOSITION, [dt.datetime(2024, 1, 10), dt.datetime(2024, 6, 1), dt.datetime(2025, 3, 1)])
+    schema = read_table(spark, odd, OPPOSITION).schema
+    for _ in range(2):
+        daily_answer_counts_stream(table_stream(spark, landing, OPPOSITION, schema, max_files=1), f"{work}/table", f"{work}/ckpt")
+    got = sorted(map(str, current_table(spark, f"{work}/table").select("collection_date", "answer", "n").collect()))
+    want = sorted(map(str, answers_per_day(read_table(spark, odd, OPPOSITION)).collect()))
+    assert got == want
+
+
+def test_file_ingest_stream_restart_equals_batch(spark, odd):
+    from unifold.plans.ingest_jobs import parse_drops, read_raw_records
+    from unifold.sources.tables import CSV_DROPS
+    from unifold.streaming.jobs import ingest_file_stream
+
+    drops = read_table(spark, odd, CSV_DROPS)
+    landing = tempfile.mkdtemp(prefix="landing-")
+    work = tempfile.mkdtemp(prefix="ingest-")
+    ordered = [r.drop_id for r in drops.orderBy("received_at").select("drop_id").collect()]
+    for k, drop_id in enumerate(ordered):
+        drops.filter(F.col("drop_id") == drop_id).toPandas().to_parquet(
+            f"{landing}/{CSV_DROPS}_{k}.parquet", index=False, coerce_timestamps="us"
+        )
+        if k == len(ordered) // 2:
+            ingest_file_stream(table_stream(spark, landing, CSV_DROPS, drops.schema, max_files=1), f"{work}/raw", f"{work}/ckpt")
+    ingest_file_stream(table_stream(spark, landing, CSV_DROPS, drops.schema, max_files=1), f"{work}/raw", f"{work}/ckpt")
+    got = sorted((r.drop_id, r.record_no, str(sorted(r.fields.items()))) for r in read_raw_records(spark, f"{work}/raw").collect())
+    want = sorted((r.drop_id, r.record_no, str(sorted(r.fields.items()))) for r in parse_drops(drops).collect())
+    assert got == want
