@@ -229,6 +229,21 @@ def linked_consolidation(spark: SparkSession, root: str, settings: DocumentSetti
     )
 
 
+def largest(docs: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` largest documents by JSON length (a top-k, ties by id), with their address counts."""
+    sized = docs.select(
+        "canonical_ipp",
+        F.length("patient_json").alias("json_chars"),
+        F.coalesce(F.size("address"), F.lit(0)).alias("addresses"),
+    )
+    return sized.orderBy(F.col("json_chars").desc(), F.col("canonical_ipp").asc_nulls_first()).limit(k)
+
+
+def largest_documents(spark: SparkSession, root: str, settings: DocumentSettings = DocumentSettings()) -> DataFrame:
+    """The 20 largest consolidated documents, to watch documents growing toward row-size limits."""
+    return largest(consolidated_documents(spark, root, settings))
+
+
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
 
 
@@ -354,3 +369,7 @@ SELECT b.canonical_ipp,
   {{'use': use, 'line': [line], 'city': city, 'postalCode': postal_code, 'country': country,
    'period': {{'start': strftime(period_start, '%Y-%m-%d'), 'end': strftime(period_end, '%Y-%m-%d')}}}} AS address
 FROM best b JOIN s ON s.canonical_ipp = b.canonical_ipp"""
+
+LARGEST_DOCUMENTS_SQL = f"""SELECT canonical_ipp, length(patient_json) AS json_chars,
+       CAST(coalesce(json_array_length(patient_json, '$.address'), 0) AS INTEGER) AS addresses
+FROM ({DOCUMENT_JSON_SQL}) ORDER BY json_chars DESC, canonical_ipp ASC NULLS FIRST LIMIT 20"""
