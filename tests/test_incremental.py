@@ -125,3 +125,22 @@ def test_file_ingest_stream_restart_equals_batch(spark, odd):
     got = sorted((r.drop_id, r.record_no, str(sorted(r.fields.items()))) for r in read_raw_records(spark, f"{work}/raw").collect())
     want = sorted((r.drop_id, r.record_no, str(sorted(r.fields.items()))) for r in parse_drops(drops).collect())
     assert got == want
+
+
+def test_changes_between_loads_match_two_rebuilds(spark, odd):
+    from unifold.plans.incremental import changed_documents
+
+    feeds = read_feeds(spark, odd)
+    t0, t1 = dt.datetime(2024, 6, 1), dt.datetime(2025, 2, 1)
+    old = dict(pairs(consolidate(feeds.loaded_before(t0))))
+    new = dict(pairs(consolidate(feeds.loaded_before(t1))))
+    want = set()
+    for key in set(old) | set(new):
+        if key not in new:
+            want.add((key, "removed", old[key], None))
+        elif key not in old:
+            want.add((key, "added", None, new[key]))
+        elif old[key] != new[key]:
+            want.add((key, "changed", old[key], new[key]))
+    got = {((r.canonical_ipp or ""), r.change_kind, r.old_json, r.new_json) for r in changed_documents(feeds, t0, t1).collect()}
+    assert got == want
