@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from unifold.functions.text import blank_to_null
 from unifold.operators.identity import crosswalk
 from unifold.operators.similarity import jaccard, similar_pairs, trigram_set
-from unifold.plans.patient_jobs import duplicate_candidates_from
+from unifold.plans.patient_jobs import DUPLICATE_CANDIDATES_SQL, duplicate_candidates_from
 from unifold.plans.patients import clean_patients, survivor_records
 from unifold.plans.reviews import canonical_decisions, current_decisions, ordered_pair
 from unifold.sources.tables import PATIENTS, REGISTRY, REVIEWS, read_table
@@ -231,3 +231,46 @@ SELECT r.reviewer, count(*) AS reviews,
        count(*) FILTER (WHERE r.pair_id <> c.pair_id AND r.decision IS DISTINCT FROM c.decision) AS overturned
 FROM r JOIN cur c ON r.ipp_a IS NOT DISTINCT FROM c.ipp_a AND r.ipp_b IS NOT DISTINCT FROM c.ipp_b
 GROUP BY r.reviewer"""
+
+
+def _canonical_decisions_sql(where: str) -> str:
+    """CTEs ``r``, ``cur``, ``xwalk``, ``mapped`` and ``canon``: current decisions (filtered by
+    ``where``) on canonical pairs, the latest review winning per canonical pair."""
+    return f"""{_ORDERED_REVIEWS}, {_r.crosswalk_cte()},
+mapped AS (
+  SELECT CASE WHEN ca IS NULL OR (cb IS NOT NULL AND ca <= cb) THEN ca ELSE cb END AS canonical_a,
+         CASE WHEN ca IS NULL OR (cb IS NOT NULL AND ca <= cb) THEN cb ELSE ca END AS canonical_b,
+         decision, reviewed_at, pair_id
+  FROM (SELECT coalesce(xa.canonical_ipp, c.ipp_a) AS ca, coalesce(xb.canonical_ipp, c.ipp_b) AS cb,
+               c.decision, c.reviewed_at, c.pair_id
+        FROM cur c LEFT JOIN xwalk xa ON xa.ipp = c.ipp_a LEFT JOIN xwalk xb ON xb.ipp = c.ipp_b
+        WHERE {where})),
+canon AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY canonical_a, canonical_b
+                                              ORDER BY reviewed_at DESC, pair_id DESC) AS rn
+                 FROM mapped WHERE canonical_a IS NOT NULL AND canonical_b IS NOT NULL AND canonical_a <> canonical_b)
+  WHERE rn = 1)"""
+
+
+REVIEW_QUEUE_SQL = f"""WITH {_canonical_decisions_sql('true')},
+cand AS (SELECT canonical_a, canonical_b FROM ({DUPLICATE_CANDIDATES_SQL}))
+SELECT cand.canonical_a, cand.canonical_b,
+       CASE WHEN canon.decision IS NULL THEN 'unreviewed' ELSE 'unsure' END AS status
+FROM cand LEFT JOIN canon ON canon.canonical_a = cand.canonical_a AND canon.canonical_b = cand.canonical_b
+WHERE canon.decision IS NULL OR canon.decision = 'unsure'"""
+
+RULE_EVALUATION_SQL = f"""WITH {_canonical_decisions_sql("c.decision IN ('match', 'non_match')")},
+cand AS (SELECT canonical_a, canonical_b FROM ({DUPLICATE_CANDIDATES_SQL})),
+labelled AS (
+  SELECT canon.decision = 'match' AS is_match, cand.canonical_a IS NOT NULL AS predicted
+  FROM canon LEFT JOIN cand ON cand.canonical_a = canon.canonical_a AND cand.canonical_b = canon.canonical_b),
+counts AS (
+  SELECT count(*) AS labelled,
+         count(*) FILTER (WHERE predicted AND is_match) AS true_pos,
+         count(*) FILTER (WHERE predicted AND NOT is_match) AS false_pos,
+         count(*) FILTER (WHERE NOT predicted AND is_match) AS false_neg
+  FROM labelled)
+SELECT labelled, true_pos, false_pos, false_neg,
+       CASE WHEN true_pos + false_pos > 0 THEN true_pos / (true_pos + false_pos) END AS precision,
+       CASE WHEN true_pos + false_neg > 0 THEN true_pos / (true_pos + false_neg) END AS recall
+FROM counts"""
