@@ -358,3 +358,36 @@ per AS (SELECT canonical_ipp, count(*) FILTER (WHERE k = 'p') AS patient_rows, c
 SELECT coalesce(reg.canonical_ipp, per.canonical_ipp) AS canonical_ipp, coalesce(registered_ids, 0) AS registered_ids,
        coalesce(patient_rows, 0) AS patient_rows, coalesce(address_rows, 0) AS address_rows, coalesce(answer_rows, 0) AS answer_rows
 FROM reg FULL OUTER JOIN per ON reg.canonical_ipp = per.canonical_ipp"""
+
+MULTI_HOP_SQL = f"""WITH RECURSIVE {_r.crosswalk_cte()},
+links AS (SELECT ipp AS src, canonical_ipp AS dst FROM xwalk WHERE ipp IS NOT NULL AND canonical_ipp <> ipp),
+walk(start, cur, hops, path, done, cyc) AS (
+  SELECT ipp, ipp, 0, [ipp], false, false FROM xwalk WHERE ipp IS NOT NULL
+  UNION ALL
+  SELECT w.start, l.dst, w.hops + 1, list_append(w.path, l.dst), list_contains(w.path, l.dst), list_contains(w.path, l.dst)
+  FROM walk w JOIN links l ON l.src = w.cur WHERE NOT w.done),
+ends AS (
+  SELECT w.* FROM walk w LEFT JOIN links l ON l.src = w.cur
+  WHERE w.cyc OR (l.src IS NULL AND NOT w.done))
+SELECT start AS ipp,
+       CASE WHEN cyc THEN list_min(path[list_position(path, cur) + 0:len(path) - 1]) ELSE cur END AS terminal_ipp,
+       CAST(hops AS INTEGER) AS hops, cyc AS in_cycle
+FROM ends"""
+
+LINK_COMPONENTS_SQL = f"""WITH RECURSIVE {_r.crosswalk_cte()},
+cur AS (
+  SELECT ipp_a, ipp_b, decision FROM (
+    SELECT a AS ipp_a, b AS ipp_b, decision,
+           row_number() OVER (PARTITION BY least(a, b), greatest(a, b) ORDER BY reviewed_at DESC, pair_id DESC) AS rn
+    FROM (SELECT {_r.clean('ipp_a')} AS a, {_r.clean('ipp_b')} AS b, decision, reviewed_at, pair_id FROM review_pairs))
+  WHERE rn = 1),
+links AS (
+  SELECT ipp AS src, canonical_ipp AS dst FROM xwalk WHERE ipp IS NOT NULL AND canonical_ipp IS NOT NULL AND canonical_ipp <> ipp
+  UNION SELECT ipp_a, ipp_b FROM cur WHERE decision = 'match' AND ipp_a IS NOT NULL AND ipp_b IS NOT NULL),
+edges AS (SELECT src, dst FROM links UNION SELECT dst, src FROM links),
+nodes AS (SELECT src AS node FROM edges UNION SELECT ipp FROM xwalk WHERE ipp IS NOT NULL),
+reach(node, other) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT r.node, e.dst FROM reach r JOIN edges e ON e.src = r.other)
+SELECT node AS ipp, min(other) AS component_ipp, count(DISTINCT other) AS component_size FROM reach GROUP BY node"""

@@ -314,3 +314,22 @@ SELECT f.canonical_ipp, f.records,
        WHEN (f.family_name IS NULL) <> (g.family_name IS NULL) THEN 'family_name'
        WHEN f.ipp IS DISTINCT FROM g.ipp THEN 'ipp' ELSE 'tie_break' END AS decided_by
 FROM r f JOIN r g ON f.canonical_ipp IS NOT DISTINCT FROM g.canonical_ipp AND f.rn = 1 AND g.rn = 2"""
+
+TOP_BLOCKING_KEYS_SQL = f"""WITH {survivors_cte()}
+SELECT coalesce(strftime(birth_date, '%Y-%m-%d'), '') || '|' || coalesce(family_name[1:3], '') AS block_key,
+       CAST(count(*) AS DOUBLE) AS rows_est
+FROM s GROUP BY 1 ORDER BY rows_est DESC, block_key ASC LIMIT 20"""
+
+
+def _grams_sql(x: str) -> str:
+    return (f"CASE WHEN length({x}) < 3 THEN [{x}] ELSE "
+            f"list_distinct(list_transform(range(1, length({x}) - 1), lambda i: substring({x}, i, 3))) END")
+
+
+SIMILAR_NAMES_SQL = f"""WITH {survivors_cte()},
+g AS (SELECT canonical_ipp, birth_date, family_name, {_grams_sql('family_name')} AS grams FROM s
+      WHERE canonical_ipp IS NOT NULL AND birth_date IS NOT NULL AND family_name IS NOT NULL),
+pairs AS (SELECT a.canonical_ipp AS canonical_a, b.canonical_ipp AS canonical_b,
+             len(list_intersect(a.grams, b.grams)) AS i, len(list_distinct(list_concat(a.grams, b.grams))) AS u
+      FROM g a JOIN g b ON a.birth_date = b.birth_date AND a.canonical_ipp < b.canonical_ipp AND a.family_name <> b.family_name)
+SELECT canonical_a, canonical_b, CAST(i AS DOUBLE) / u AS similarity FROM pairs WHERE i * 10 >= 6 * u"""
