@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -373,3 +375,53 @@ FROM best b JOIN s ON s.canonical_ipp = b.canonical_ipp"""
 LARGEST_DOCUMENTS_SQL = f"""SELECT canonical_ipp, length(patient_json) AS json_chars,
        CAST(coalesce(json_array_length(patient_json, '$.address'), 0) AS INTEGER) AS addresses
 FROM ({DOCUMENT_JSON_SQL}) ORDER BY json_chars DESC, canonical_ipp ASC NULLS FIRST LIMIT 20"""
+
+_FEED_VIEWS = ("patient_records", "ipp_registry", "patient_addresses", "research_opposition")
+
+
+def loaded_before_sql(sql: str, cutoff: str, suffix: str) -> str:
+    """``sql`` (a ``WITH`` query over the feed views) restricted to rows landed before ``cutoff``.
+
+    Every feed view the query reads is replaced by a filtered copy named with ``suffix``.
+    """
+    body = re.sub(
+        r"\b(FROM|JOIN)\s+(" + "|".join(_FEED_VIEWS) + r")\b",
+        lambda m: f"{m.group(1)} {m.group(2)}_{suffix}",
+        sql.strip(),
+    )
+    cuts = ",\n".join(
+        f"{v}_{suffix} AS (SELECT * FROM {v} WHERE loaded_at < TIMESTAMP '{cutoff}')" for v in _FEED_VIEWS
+    )
+    assert body.startswith("WITH ")
+    return f"WITH {cuts},\n{body[len('WITH '):]}"
+
+
+DOCUMENTS_SQL = f"""WITH {_PARTS},
+j AS ({DOCUMENT_JSON_SQL})
+SELECT d.canonical_ipp, 'Patient' AS resourceType, d.canonical_ipp AS id,
+  [{{'system': '{_SETTINGS.id_system}', 'value': d.canonical_ipp}}] AS identifier,
+  d.active,
+  CASE WHEN d.usual_name IS NOT NULL AND d.family_name IS NOT NULL AND d.usual_name <> d.family_name
+       THEN [{{'use': 'official', 'family': d.family_name, 'given': d.given_names}},
+             {{'use': 'usual', 'family': d.usual_name, 'given': d.given_names}}]
+       ELSE [{{'use': 'official', 'family': d.family_name, 'given': d.given_names}}] END AS name,
+  d.gender, strftime(d.birth_date, '%Y-%m-%d') AS birthDate, strftime(d.deceased_date, '%Y-%m-%d') AS deceasedDateTime,
+  d.address,
+  CASE WHEN d.research_opposition IS NOT NULL
+       THEN [{{'url': '{_SETTINGS.opt_out_url}', 'valueBoolean': d.research_opposition}}] END AS extension,
+  j.patient_json
+FROM d LEFT JOIN j ON j.canonical_ipp IS NOT DISTINCT FROM d.canonical_ipp"""
+
+DOCUMENTS_WITHOUT_JSON_SQL = f"SELECT * EXCLUDE (patient_json) FROM ({DOCUMENTS_SQL})"
+
+JSONL_LINES_SQL = f"SELECT patient_json AS value FROM ({DOCUMENT_JSON_SQL})"
+
+SAMPLE_LINES_SQL = f"SELECT patient_json AS value FROM ({FIRST_DOCUMENTS_SQL})"
+
+EXPORT_COUNT_SQL = f"SELECT count(*) AS patients FROM ({DOCUMENT_JSON_SQL})"
+
+PUBLISHED_OUTPUTS_SQL = f"""SELECT 'jsonl' AS output, patient_json FROM ({DOCUMENT_JSON_SQL})
+UNION ALL SELECT 'parquet', patient_json FROM ({DOCUMENT_JSON_SQL})
+UNION ALL SELECT 'sample', patient_json FROM ({FIRST_DOCUMENTS_SQL})"""
+
+ROUNDTRIP_ISSUES_SQL = "SELECT CAST(NULL AS VARCHAR) AS canonical_ipp, CAST(NULL AS VARCHAR) AS issue WHERE false"
