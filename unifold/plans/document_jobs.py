@@ -7,6 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from unifold.functions import reference_sql as _r
 from unifold.operators.graph import connected_components
 from unifold.operators.identity import crosswalk
 from unifold.plans.address_jobs import latest_addresses_cte, usable_addresses_cte
@@ -425,3 +426,35 @@ UNION ALL SELECT 'parquet', patient_json FROM ({DOCUMENT_JSON_SQL})
 UNION ALL SELECT 'sample', patient_json FROM ({FIRST_DOCUMENTS_SQL})"""
 
 ROUNDTRIP_ISSUES_SQL = "SELECT CAST(NULL AS VARCHAR) AS canonical_ipp, CAST(NULL AS VARCHAR) AS issue WHERE false"
+
+
+def _linked_crosswalk_ctes() -> str:
+    """CTEs replacing ``xwalk`` by the crosswalk onto identity clusters (needs ``WITH RECURSIVE``)."""
+    one_hop = _r.crosswalk_cte().replace("xwalk AS (", "xwalk_hop AS (", 1)
+    return f"""{one_hop},
+lk_cur AS (
+  SELECT ipp_a, ipp_b, decision FROM (
+    SELECT a AS ipp_a, b AS ipp_b, decision,
+           row_number() OVER (PARTITION BY least(a, b), greatest(a, b) ORDER BY reviewed_at DESC, pair_id DESC) AS rn
+    FROM (SELECT {_r.clean('ipp_a')} AS a, {_r.clean('ipp_b')} AS b, decision, reviewed_at, pair_id FROM review_pairs))
+  WHERE rn = 1),
+lk_links AS (
+  SELECT ipp AS src, canonical_ipp AS dst FROM xwalk_hop
+  WHERE ipp IS NOT NULL AND canonical_ipp IS NOT NULL AND canonical_ipp <> ipp
+  UNION SELECT ipp_a, ipp_b FROM lk_cur WHERE decision = 'match' AND ipp_a IS NOT NULL AND ipp_b IS NOT NULL),
+lk_edges AS (SELECT src, dst FROM lk_links UNION SELECT dst, src FROM lk_links),
+lk_nodes AS (SELECT src AS node FROM lk_edges UNION SELECT ipp FROM xwalk_hop WHERE ipp IS NOT NULL),
+lk_reach(node, other) AS (
+  SELECT node, node FROM lk_nodes
+  UNION SELECT r.node, e.dst FROM lk_reach r JOIN lk_edges e ON e.src = r.other),
+lk_comp AS (SELECT node, min(other) AS component FROM lk_reach GROUP BY node),
+xwalk AS (
+  SELECT ids.ipp, coalesce(c.component, ids.base) AS canonical_ipp FROM (
+    SELECT i.ipp, coalesce(h.canonical_ipp, i.ipp) AS base
+    FROM (SELECT ipp FROM xwalk_hop UNION SELECT node FROM lk_nodes) i LEFT JOIN xwalk_hop h ON h.ipp = i.ipp) ids
+  LEFT JOIN lk_comp c ON c.node = ids.base)"""
+
+
+LINKED_DOCUMENTS_SQL = re.sub(
+    r"\bWITH\b", "WITH RECURSIVE", DOCUMENTS_SQL.replace(_r.crosswalk_cte(), _linked_crosswalk_ctes())
+)
