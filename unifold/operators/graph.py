@@ -21,42 +21,38 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
     ``edges``: columns ``src, dst`` (undirected, non-null). ``nodes``: optional
     extra isolated nodes in a column ``node``. Returns ``node, component, size``.
 
-    Min-label propagation: each round every node takes the smallest label among
-    itself and its neighbours. Per-node minima are partial aggregates, so a hub
-    id with many links does not pile up in one task before the shuffle.
+    Every round re-links neighbours twice: first the higher neighbours of each node to
+    its lowest one, then the lower neighbours. Components shrink to stars around their
+    smallest id, and a chain needs a number of rounds that grows with the logarithm of
+    its length. Per-node minima are partial aggregates, so a hub id with many links does
+    not pile up in one task before the shuffle.
     """
-    both = edges.select(F.col("src"), F.col("dst")).unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    )
-    both = cut_lineage(both.distinct())
-    all_nodes = both.select(F.col("src").alias("node"))
+    ends = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    links = cut_lineage(ends.filter("src <> dst").distinct())
+    seen = None
+    while (now := _fingerprint(links)) != seen:
+        seen = now
+        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        nearest = both.groupBy("src").agg(F.min("dst").alias("lowest"))
+        raised = both.filter("dst > src").join(nearest, "src")
+        raised = cut_lineage(raised.select(F.col("dst").alias("src"), F.least("src", "lowest").alias("dst")).distinct())
+        lowest = raised.groupBy("src").agg(F.min("dst").alias("lowest"))
+        lowered = raised.join(lowest, "src").select(F.col("dst").alias("src"), F.col("lowest").alias("dst"))
+        own = lowest.select("src", F.col("lowest").alias("dst"))
+        links = cut_lineage(lowered.filter("src <> dst").unionByName(own).distinct())
+
+    everyone = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))
     if nodes is not None:
-        all_nodes = all_nodes.unionByName(nodes.select("node"))
-    labels = cut_lineage(all_nodes.distinct().withColumn("label", F.col("node")))
+        everyone = everyone.unionByName(nodes.select("node"))
+    labels = everyone.distinct().join(links.withColumnRenamed("src", "node"), "node", "left")
+    labels = cut_lineage(labels.select("node", F.coalesce("dst", "node").alias("label")))
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
 
-    while True:
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), F.col("label")
-        )
-        updated = (
-            labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        )
-        updated = cut_lineage(updated)
-        changed = (
-            updated.alias("n")
-            .join(labels.alias("o"), "node")
-            .filter(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            break
 
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        "node", F.col("label").alias("component"), "size"
-    )
+def _fingerprint(links: DataFrame) -> tuple:
+    """Equal for equal sets of links, whatever their order."""
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first())
 
 
 def follow_chains(links: DataFrame, starts: DataFrame) -> DataFrame:
