@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unifold.llm import mixing, near_duplicates, packing, quality, shared_passages, token_files, url_filter, vector_search
+from unifold.llm import language, mixing, near_duplicates, packing, personal_data, quality, shared_passages, token_files, url_filter, vector_search
 from unifold.llm.tokens import default_tokenizer
 from unifold.session import scratch_path
 
@@ -68,3 +68,16 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return vector_search.nearest_neighbours(_table(spark, folder, "embeddings"), every=20)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; a third of them is kept out of the learning."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = language.learned_languages(docs.where(~held_out).select("text", "lang"))
+    return language.with_language(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def personal_data_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data."""
+    return personal_data.personal_data(_table(spark, folder, "documents"))
