@@ -9,7 +9,8 @@ full sets.
 
 Pairs within a band are not listed. Every class is first compared with the lowest one in
 each of its bands. That settles nearly every group. Where a band still holds classes of
-different groups, those outside the lowest one's group are compared with the others.
+different groups, those outside the lowest one's group are compared with the others, in blocks:
+only links leave a block, never the pairs that were looked at.
 
 Documents without words have no shingles and are linked with nothing. Rows with a null
 id take no part. Rows that repeat an id are one document.
@@ -31,6 +32,9 @@ from unifold.session import cut_lineage, scratch_path
 
 _SIGNED = "doc long, n_shingles long, digest array<long>, bands array<long>, bits array<long>"
 _ERROR = 0.14  # four standard deviations of an estimate at a similarity of 0.8
+_CHANCE = 0.5**KEPT_BITS
+_LANES = BANDS * ROWS // 64
+BLOCK = 512
 
 
 def _lists(values: np.ndarray) -> pa.Array:
@@ -64,15 +68,13 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
 
 def _estimate(a: Column, b: Column) -> Column:
     """Similarity from the low bits that agree; unrelated minima agree in one of 2**b cases."""
-    lanes = BANDS * ROWS // 64
     same = F.lit(0)
-    for lane in range(lanes):
+    for lane in range(_LANES):
         alike = F.lit(-1).cast("long")
         for bit in range(KEPT_BITS):
-            alike = alike.bitwiseAND(F.bitwise_not(a[bit * lanes + lane].bitwiseXOR(b[bit * lanes + lane])))
+            alike = alike.bitwiseAND(F.bitwise_not(a[bit * _LANES + lane].bitwiseXOR(b[bit * _LANES + lane])))
         same = same + F.bit_count(alike)
-    chance = 0.5**KEPT_BITS
-    return (same / F.lit(BANDS * ROWS) - chance) / (1 - chance)
+    return (same / F.lit(BANDS * ROWS) - _CHANCE) / (1 - _CHANCE)
 
 
 def _may_match(percent: int) -> Column:
@@ -98,6 +100,49 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return sides.select("src", "dst", "first", "second").mapInArrow(compared, "src long, dst long")
 
 
+def _links_between_groups(members: DataFrame, percent: int) -> DataFrame:
+    """Links from each class outside its band's main group to classes of other groups."""
+    one = F.struct("doc", "own", "n_shingles", "bands", "bits", "shingles")
+    members = members.withColumn("part", F.pmod(F.xxhash64("doc"), F.ceil(F.col("n") / BLOCK)))
+    held = members.groupBy("band", "part").agg(F.collect_list(one).alias("held"))
+    asked = members.where("own <> main").groupBy("band", F.col("part").alias("turn")).agg(F.collect_list(one).alias("asked"))
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for band, asking, holding in zip(*(batch.column(name) for name in ("band", "asked", "held"))):
+                found = np.array(_linked(band.as_py(), asking.values, holding.values, percent), np.int64).reshape(-1, 2)
+                yield pa.RecordBatch.from_arrays([pa.array(found.min(1)), pa.array(found.max(1))], names=["src", "dst"])
+
+    blocks = asked.join(held, "band").repartition("band", "turn", "part").select("band", "asked", "held")
+    return blocks.mapInArrow(compared, "src long, dst long").distinct()
+
+
+def _linked(band: int, asking: pa.StructArray, holding: pa.StructArray, percent: int) -> list[tuple[int, int]]:
+    """The links between two blocks of a band; pairs that share an earlier band are left to it."""
+    numbers = lambda rows, name: np.asarray(rows.field(name))
+    table = lambda rows, name: np.asarray(rows.field(name).flatten()).reshape(len(rows), -1)
+    doc, own, size, bands, bits = (f(holding, name) for f, name in ((numbers, "doc"), (numbers, "own"), (numbers, "n_shingles"), (table, "bands"), (table, "bits")))
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in holding.field("shingles")]
+    links = []
+    for k, shingles in enumerate(asking.field("shingles")):
+        mine = {name: f(asking.slice(k, 1), name)[0] for f, name in ((numbers, "doc"), (numbers, "own"), (numbers, "n_shingles"), (table, "bands"), (table, "bits"))}
+        alike = ~(bits ^ mine["bits"]).view(np.uint64).reshape(-1, KEPT_BITS, _LANES)
+        same = np.bitwise_count(np.bitwise_and.reduce(alike, axis=1)).sum(1)
+        likely = (same / (BANDS * ROWS) - _CHANCE) / (1 - _CHANCE) >= percent / 100 - _ERROR
+        in_size = 100 * np.minimum(size, mine["n_shingles"]) >= percent * np.maximum(size, mine["n_shingles"])
+        others = np.flatnonzero(likely & in_size & (own != mine["own"]))
+        others = others[mine["bands"][(bands[others] == mine["bands"]).argmax(1)] == band]
+        if not len(others):
+            continue
+        whole = np.frombuffer(shingles.as_buffer(), np.uint64)
+        theirs = np.concatenate([sets[other] for other in others])
+        met = whole[np.minimum(np.searchsorted(whole, theirs), len(whole) - 1)] == theirs
+        common = np.add.reduceat(met, np.cumsum(size[others]) - size[others], dtype=np.int64)
+        linked = 100 * common >= percent * (size[others] + len(whole) - common)
+        links += [(int(mine["doc"]), int(other)) for other in doc[others[linked]]]
+    return links
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) of every document.
 
@@ -111,7 +156,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
     classes = _stored(classes.select("digest", "first.*"), "classes")
 
     entries = classes.select("doc", F.explode("bands").alias("band"))
-    lowest = entries.groupBy("band").agg(F.min("doc").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
+    lowest = entries.groupBy("band").agg(F.min("doc").alias("leader"), F.count("*").alias("n")).where("n > 1")
     shared = cut_lineage(entries.join(lowest, "band"))
     wanted = shared.select("doc").distinct()
 
@@ -133,14 +178,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
         return found.withColumn(label, F.coalesce(label, column))
 
     members = cut_lineage(labelled(labelled(shared, "doc", "own"), "leader", "main"))
-    outside = members.where("own <> main")
-    apart = outside.select("band").distinct()
-    members = members.join(apart, "band", "left_semi").join(bits, "doc")
-    outside = members.where("own <> main")
-    other = (F.col("a.band") == F.col("b.band")) & (F.col("a.own") != F.col("b.own")) & (F.col("b.doc") != F.col("a.leader"))
-    crossing = outside.alias("a").join(members.alias("b"), other & _may_match(percent))
-    crossing = crossing.select(F.least("a.doc", "b.doc").alias("src"), F.greatest("a.doc", "b.doc").alias("dst")).distinct()
-    more = cut_lineage(_confirmed(crossing, sets, percent))
+    apart = members.where("own <> main").select("band").distinct()
+    members = members.join(apart, "band", "left_semi").join(classes.drop("digest"), "doc").join(sets, "doc")
+    more = cut_lineage(_links_between_groups(members, percent))
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more)).select("node", "component")
 
