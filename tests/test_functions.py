@@ -136,3 +136,9 @@ def test_classify_address_use(spark):
     assert got[("domicile", "2030-01-01")] == "old"
     assert got[(None, None)] == "home"
     assert got[("", "bad")] == "home"
+
+
+def test_json_arrays_are_whole_texts_with_literal_numbers(spark):
+    texts = ['["a"] junk', '["a"],["b"]', '["a"]]', "[1.50, 1e3, -2]", '["a,[1,2]", \'b"c\']', "[1 2]", '["a",]', "[true,null]"]
+    wanted = [None, None, None, ["1.50", "1e3", "-2"], ["a,[1,2]", 'b"c'], None, None, ["true", None]]
+    assert apply(spark, texts, parse_json_array) == dict(zip(texts, wanted))

@@ -16,6 +16,7 @@ BODIES = [
     (2, "patients", 'ipp,nom_naissance,\n5, spaced ,x\n6,"",\n'),
     (3, "opposition_recherche", "ipp,opposition\n"),
     (4, "identifiants_ipp", "ipp,statut,extra\n7,ACTIF,z\n"),
+    (5, "opposition_recherche", 'a,b,c\n,2,3\n7,ab"cd,9\n,,\n"x""y"z,"",4\n'),
 ]
 
 
@@ -105,3 +106,31 @@ def test_publish_outputs_agree(spark, odd):
     export_patients(spark, odd, out).collect()
     assert spark.read.parquet(f"{out}/patient_parquet").count() == n
     assert read_lines(spark, f"{out}/sample").count() == min(5, n)
+
+
+def test_repeated_header_names_get_their_position(spark):
+    files = spark.createDataFrame([(1, "x", "a,b,a\n1,2,3\n"), (2, "x", "a,b\n4,5\n")], "drop_id long, feed string, body string")
+    found = {r.drop_id: dict(r.fields) for r in parse_csv_texts(files).collect()}
+    assert found == {1: {"a": "1", "b": "2", "a_2": "3"}, 2: {"a": "4", "b": "5"}}
+
+
+def test_documents_from_csv_files(spark, tmp_path):
+    from unifold.plans.export_jobs import export_csv_patients
+
+    # made-up people and answers; the last file lacks a column and is left out
+    files = {
+        "patients": ["prenoms,ipp,nom_naissance,nom_usuel,date_naissance,sexe,date_deces,date_fin_validite,\n\"[\"\"lior\"\"]\",61,Sandoval,,1988-12-01,F,,,\n",
+                     "ipp,nom_naissance\n62,Lost\n"],
+        "identifiants_ipp": ["ipp,statut,ipp_principal,date_modification\n51,DEPRECIE,61,2020-01-01\n"],
+        "adresses": ["ipp,ligne_adresse,code_postal,ville,pays,type_adresse,date_debut,date_fin\n51,\"4, impasse Bleue\",29200,BREST,,,,\n"],
+        "opposition_recherche": ["ipp,opposition,date_recueil\n51,non,2023-03-03\n"],
+    }
+    for feed, bodies in files.items():
+        (tmp_path / "in" / f"feed={feed}").mkdir(parents=True)
+        for k, body in enumerate(bodies):
+            (tmp_path / "in" / f"feed={feed}" / f"{k}.csv").write_text(body, encoding="utf-8")
+    for _ in range(2):
+        (row,) = export_csv_patients(spark, f"{tmp_path}/in", f"{tmp_path}/out").collect()
+    assert row.canonical_ipp == "61"
+    assert '"family":"SANDOVAL","given":["Lior"]' in row.patient_json
+    assert '"line":["4, impasse Bleue"],"city":"Brest"' in row.patient_json and '"valueBoolean":false' in row.patient_json

@@ -10,25 +10,32 @@ from unifold.functions.text import blank_to_null
 STRING_ARRAY = "array<string>"
 
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"|\'(?:[^\'\\]++|\\.)*+\''
+_SCALAR = rf"(?:{_STRING}|-?[0-9][0-9.eE+-]*+|true|false|null)"
+_WHOLE = rf"(?s)^\s*+\[\s*+(?:{_SCALAR}\s*+(?:,\s*+{_SCALAR}\s*+)*+)?+\]\s*+$"
+
+
 def parse_json_array(c: Column | str) -> Column:
-    """Parse JSON array text into array<string>.
+    """Parse text that is one JSON array of scalars into array<string>.
 
-    Single-quoted strings are accepted; numbers become their text; JSON null
-    elements stay null; scalars, objects, malformed text and null give null.
+    Numbers keep their literal text and single-quoted strings are accepted. JSON null
+    elements stay null. Anything else in or around the array gives null, as does null.
     """
-    col = F.col(c) if isinstance(c, str) else c
-    return F.from_json(col, STRING_ARRAY)
+    text = F.col(c) if isinstance(c, str) else c
+    elements = F.regexp_extract_all(text, F.lit(f"(?s){_SCALAR}"), 0)
+    as_strings = F.transform(elements, lambda e: F.when(e.rlike("^[-0-9]"), F.concat(F.lit('"'), e, F.lit('"'))).otherwise(e))
+    array = F.concat(F.lit("["), F.array_join(as_strings, ","), F.lit("]"))
+    return F.when(text.rlike(_WHOLE), F.from_json(array, STRING_ARRAY))
 
 
-def clean_name_elements(arr: Column) -> Column:
-    """Per element: strip U+0020, blank to null, lower-case, capitalise after spaces.
+def parse_given_names(c: Column | str) -> Column:
+    """Given names from JSON array text, without outer spaces and with capitalised words.
 
-    Order, length, duplicates, accents and inner spaces are kept; the lambda is a
-    Catalyst higher-order function, not Python.
+    Blank names become null; order, repeats, accents and inner spaces stay.
     """
-    return F.transform(arr, lambda name: F.initcap(F.lower(blank_to_null(name))))
+    return clean_name_elements(parse_json_array(c))
 
 
-def parse_given_names(c: Column | str) -> Column:
-    """Given-name JSON text to a cleaned array of names."""
-    return clean_name_elements(parse_json_array(c))
+def clean_name_elements(names: Column) -> Column:
+    """The clean form of each name of an array."""
+    return F.transform(names, lambda name: F.initcap(blank_to_null(name)))

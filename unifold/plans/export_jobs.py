@@ -7,11 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from unifold.plans.ingest_jobs import read_csv_feeds
 from unifold.plans.patients import DOCUMENT_FIELDS, consolidate, nest_documents
 from unifold.plans.settings import DocumentSettings
 from unifold.session import scratch_path
 from unifold.sources.sinks import JSONL_DIR, PARQUET_DIR, SAMPLE_DIR, publish, read_lines, write_jsonl, write_parquet, write_sample
-from unifold.sources.tables import read_feeds
+from unifold.sources.tables import Feeds, read_feeds
 
 
 def export_patients(spark: SparkSession, feeds_root: str, output_root: str, settings: DocumentSettings = DocumentSettings()) -> DataFrame:
@@ -19,12 +20,21 @@ def export_patients(spark: SparkSession, feeds_root: str, output_root: str, sett
 
     The count is read from the written Parquet, so it describes what was published.
     """
-    docs = consolidate(read_feeds(spark, feeds_root), settings)
-    publish(nest_documents(docs), output_root)
-    written = spark.read.parquet(f"{output_root}/{PARQUET_DIR}")
+    written = publish_feeds(read_feeds(spark, feeds_root), output_root, settings)
     return written.agg(F.count(F.lit(1)).cast("long").alias("patients"))
 
 
+def publish_feeds(feeds: Feeds, output_root: str, settings: DocumentSettings = DocumentSettings()) -> DataFrame:
+    """Consolidate any feeds, publish the three outputs and return the published documents."""
+    publish(nest_documents(consolidate(feeds, settings)), output_root)
+    return feeds.patients.sparkSession.read.parquet(f"{output_root}/{PARQUET_DIR}")
+
+
+def export_csv_patients(spark: SparkSession, csv_root: str, output_root: str, settings: DocumentSettings = DocumentSettings()) -> DataFrame:
+    """Publish documents straight from received CSV files, in one folder ``feed=<name>`` per feed."""
+    return publish_feeds(read_csv_feeds(spark, csv_root), output_root, settings).select("canonical_ipp", "patient_json")
+
+
 def patient_export_run(spark: SparkSession, root: str, settings: DocumentSettings = DocumentSettings()) -> DataFrame:
     """Export run into a fresh folder under the shared checkpoint folder."""
     return export_patients(spark, root, scratch_path(spark, "export"), settings)

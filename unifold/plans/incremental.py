@@ -130,26 +130,21 @@ def changed_documents(
 def write_version(df: DataFrame, root: str, version: int) -> None:
     """Write ``df`` as version ``version`` of the table at ``root``, replacing only that version.
 
-    Re-running the same version (a replayed batch) rewrites the same partition, so
-    writes are idempotent; other versions are untouched.
+    Re-running the same version (a replayed batch) rewrites the same folder, so writes
+    are idempotent. An empty version keeps its columns.
     """
-    (
-        df.withColumn("version", F.lit(version))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("version")
-        .parquet(root)
-    )
+    df.write.mode("overwrite").parquet(f"{root}/version={version}")
 
 
 def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
-    return spark.read.parquet(root).filter(F.col("version") == version).drop("version")
+    return spark.read.parquet(f"{root}/version={version}")
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
-    try:
-        return spark.read.parquet(root).select(F.max("version")).scalar()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+    """The highest version that was written to its end, or None."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return None
+    finished = files.globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{root}/version=*/_SUCCESS")) or []
+    return max((int(file.getPath().getParent().getName().partition("=")[2]) for file in finished), default=None)

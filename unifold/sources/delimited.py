@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 BOM = "﻿"
 
-# One record: quoted fields (which may hold separators, quotes and line breaks)
-# or any other character except a line break. Possessive quantifiers keep the
-# Java regex engine from backtracking or recursing deeply on long fields.
-RECORD_PATTERN = r'(?:"(?:[^"]++|"")*+"|[^"\r\n]++)++'
-# One field of a record: optional leading comma, then a quoted or bare value.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# A quote opens a quoted value only where a field starts; elsewhere it is a character.
+# Possessive quantifiers keep the Java regex engine from backtracking or recursing
+# deeply on long fields.
+QUOTED = r'"((?:[^"]++|"")*+)"'
+_FIELD = QUOTED.replace("((", "(?:(") + r"[^,\r\n]*+"
+# One record: fields and the commas between them; a line without either is skipped.
+RECORD_PATTERN = rf"(?:{_FIELD}|[^,\r\n]++|(?=,))(?:,(?:{_FIELD}|[^,\r\n]*+))*+"
+# One field of a record that has been given a leading comma.
+FIELD_PATTERN = rf",({_FIELD}|[^,]*+)"
 
 
 def read_delimited(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
@@ -28,25 +31,14 @@ def read_delimited(spark: SparkSession, path: str, multiline: bool = True) -> Da
     ``multiline=True`` accepts quoted line breaks but reads each file in one task;
     pass ``False`` for large single-line feeds so files split across tasks.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("sep", ",")
-        .option("encoding", "UTF-8")
-        .option("multiLine", multiline)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    renamed = [F.col(f"`{c}`").alias(c.lstrip(BOM)) for c in df.columns]
-    return df.select(*renamed)
+    files = spark.read.csv(path, header=True, multiLine=multiline, escape='"')
+    return files.toDF(*(name.removeprefix(BOM) for name in files.columns))
 
 
 def _unquote(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    value = F.when(quoted, inner).otherwise(field)
+    inner = F.replace(F.regexp_extract(field, f"^{QUOTED}", 1), F.lit('""'), F.lit('"'))
+    rest = F.regexp_replace(field, f"^{QUOTED}", "")
+    value = F.when(field.startswith('"'), F.concat(inner, rest)).otherwise(field)
     return F.nullif(value, F.lit(""))
 
 
@@ -64,15 +56,20 @@ def first_record(body: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """One CSV record to its field values: unquoted, doubled quotes undone, empty to null."""
-    raw = F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
     return F.transform(raw, _unquote)
 
 
 def header_names(fields: Column) -> Column:
-    """Header fields as column names; an empty one becomes ``_cN`` (N zero-based)."""
-    return F.transform(
-        fields, lambda name, i: F.coalesce(name, F.concat(F.lit("_c"), i.cast("string")))
-    )
+    """Header fields as column names; an empty one becomes ``_cN`` (N zero-based).
+
+    A name that an earlier field has already taken gets its position added, ``name_N``.
+    """
+    def named(name: Column, i: Column) -> Column:
+        taken = F.array_position(fields, name) <= i
+        return F.when(taken, F.concat_ws("_", name, i)).otherwise(F.coalesce(name, F.concat(F.lit("_c"), i.cast("string"))))
+
+    return F.transform(fields, named)
 
 
 def parse_csv_texts(files: DataFrame, body_col: str = "body", keep: tuple[str, ...] = ("drop_id", "feed")) -> DataFrame:
@@ -91,14 +88,13 @@ def parse_csv_texts(files: DataFrame, body_col: str = "body", keep: tuple[str, .
     ).filter(F.col("record_no") > 0)
     values = with_header.withColumn("values", split_fields(F.col("record")))
     n_header = F.size("header")
-    padded = F.transform(
-        F.sequence(F.lit(1), n_header), lambda i: F.try_element_at(F.col("values"), i)
-    )
+    names = F.array_distinct("header")
+    padded = F.transform(names, lambda name: F.try_element_at(F.col("values"), F.array_position("header", name).cast("int")))
     return values.select(
         *keep,
         F.col("record_no").cast("int").alias("record_no"),
         F.size("values").alias("n_fields"),
         n_header.alias("n_header"),
         "header",
-        F.map_from_arrays(F.col("header"), padded).alias("fields"),
+        F.map_from_arrays(names, padded).alias("fields"),
     )

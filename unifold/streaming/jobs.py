@@ -16,7 +16,7 @@ from unifold.plans.settings import DocumentSettings
 from unifold.functions.codes import recode_opposition
 from unifold.functions.dates import parse_mixed_date
 from unifold.session import cut_lineage, scratch_path
-from unifold.sources.tables import CSV_DROPS, FEED_TABLES, OPPOSITION, REGISTRY, Feeds, read_table, spread_narrow_scan
+from unifold.sources.tables import CSV_DROPS, FEED_TABLES, OPPOSITION, REGISTRY, Feeds, read_table
 from unifold.streaming.sources import run_to_completion, table_stream
 from unifold.streaming.tables import current_table, previous_version, upsert_batch
 
@@ -149,7 +149,7 @@ class DocumentStream:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # stored spread out, so that every later read of the raw rows runs on all cores
-        rows = spread_narrow_scan(batch).select(*[F.col(f.name) for f in self.raw_schema.fields if f.name != "batch"])
+        rows = batch.select(*[F.col(f.name) for f in self.raw_schema.fields if f.name != "batch"])
         (
             rows.withColumn("batch", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")

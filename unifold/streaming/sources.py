@@ -11,23 +11,16 @@ def table_stream(
 ) -> DataFrame:
     """Stream the Parquet files of table ``name`` landing in folder ``root``.
 
-    New files named ``<name>.parquet`` or ``<name>*.parquet`` in the folder are
-    picked up as they arrive, oldest first; ``max_files`` bounds a micro-batch.
+    ``<name>.parquet`` may be one file or a folder of part files, and there may be
+    several whose names start with ``<name>``. New files are picked up as they arrive,
+    oldest first; ``max_files`` bounds a micro-batch.
     """
     if schema is None:
         schema = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root)
-
-
-def folder_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """Stream every Parquet file landing in ``path``."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    return reader.parquet(f"{root.rstrip('/')}/{name}*.parquet")
 
 
 def run_to_completion(writer, checkpoint: str) -> None:
