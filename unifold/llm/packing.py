@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from unifold.llm.scan import slices
-from unifold.llm.tokens import encoder, shipped_tokenizer
+from unifold.llm.tokens import SLICE_BYTES, encoder, shipped_tokenizer
 from unifold.session import cut_lineage
 
 
@@ -137,7 +137,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id:
     definition = shipped_tokenizer(docs.sparkSession, tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE_BYTES):
             ids, bounds = encoder(definition).encode(part.column("text"))
             ids = np.insert(ids, bounds[1:], np.uint32(end_id)).astype("<u4")
             sizes = np.diff(bounds) + 1

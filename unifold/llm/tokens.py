@@ -8,6 +8,7 @@ each distinct piece of a batch is encoded once.
 from __future__ import annotations
 
 import os
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-_REMEMBERED = 200_000
+_REMEMBERED = 300_000
+SLICE_BYTES = 2 << 20
 
 
 def default_tokenizer() -> str:
@@ -38,19 +40,35 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._remembered: dict[str, bytes] = {}
+        (self._return,) = self._tokenizer.encode("\r", add_special_tokens=False).ids
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
+    def _encoded_words(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of each word with a space before it.
+
+        Most words are encoded as one long text, with a carriage return after each. Its id
+        then tells the words apart, unless white space beside it could join with it.
+        """
+        plain = [word for word in words if word and not word[0].isspace() and not word[-1].isspace() and "\r" not in word]
+        known = set(plain)
+        other = [word for word in words if word not in known]
+        found = dict(zip(other, self._encoded([" " + word for word in other])))
+        if plain:
+            ids = np.array(self._tokenizer.encode_batch_fast(["".join(f" {word}\r" for word in plain)], add_special_tokens=False)[0].ids, "<u4")
+            ends = (4 * np.flatnonzero(ids == self._return)).tolist()
+            raw = ids.tobytes()
+            found |= {word: raw[start + 4 : end] for word, start, end in zip(plain, [-4, *ends], ends)}
+        return found
+
     def _pieces(self, words: list[str]) -> list[bytes]:
-        """Ids of each word with a space before it; frequent words are remembered between calls."""
+        """The same, in order; frequent words are remembered between calls."""
         known = self._remembered
-        new = [word for word in words if word not in known]
-        fresh = dict(zip(new, self._encoded([" " + word for word in new])))
+        fresh = self._encoded_words([word for word in words if word not in known])
         found = [known[word] if word in known else fresh[word] for word in words]
-        if len(known) < _REMEMBERED:
-            known.update(fresh)
+        known.update(islice(fresh.items(), max(0, _REMEMBERED - len(known))))
         return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
