@@ -43,6 +43,7 @@ def _lists(values: np.ndarray) -> pa.Array:
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table in the shared folder; Spark knows its size when it plans joins."""
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -158,7 +159,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
     entries = classes.select("doc", F.explode("bands").alias("band"))
     lowest = entries.groupBy("band").agg(F.min("doc").alias("leader"), F.count("*").alias("n")).where("n > 1")
     shared = cut_lineage(entries.join(lowest, "band"))
-    wanted = shared.select("doc").distinct()
+    wanted = _stored(shared.select("doc").distinct(), "compared-documents")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -192,5 +193,5 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
 
 def keep_one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The documents without the near-copies of a document with a lower id, with all columns."""
-    copies = near_duplicate_groups(docs, words, percent).where("not kept").select("doc_id").distinct()
+    copies = _stored(near_duplicate_groups(docs, words, percent).where("not kept").select("doc_id").distinct(), "near-copies")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 _BLOCK = 1 << 20
 _BASE = 0x9E3779B97F4A7C13
 
@@ -60,6 +60,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYT
             last = max(first + 1, int(np.searchsorted(ends, before + most, side="right")))
             yield batch.slice(first, last - first)
             first = last
+            pa.default_memory_pool().release_unused()
 
 
 def _lengths(texts: pa.Array) -> np.ndarray:

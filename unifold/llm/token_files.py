@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from unifold.llm.scan import slices
-from unifold.llm.tokens import SLICE_BYTES, encoder, shipped_tokenizer
+from unifold.llm.tokens import encoder, shipped_tokenizer
 
 SHARD_TOKENS = 2 << 20
 _BLOCK_BITS = 512
@@ -128,7 +128,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             }
             return pa.RecordBatch.from_pylist([row], schema)
 
-        for piece in slices(batches, "text", SLICE_BYTES):
+        for piece in slices(batches, "text"):
             ids, bounds = encoder(definition).encode(piece.column("text"))
             ids = np.insert(ids, bounds[1:], np.uint32(end_id))
             held.append((piece.column("doc_id").to_pylist(), ids, np.diff(bounds) + 1))

@@ -16,8 +16,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-_REMEMBERED = 300_000
-SLICE_BYTES = 2 << 20
+_REMEMBERED = 150_000
 
 
 def default_tokenizer() -> str:
