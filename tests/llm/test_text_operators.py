@@ -73,6 +73,15 @@ def test_near_duplicates_match_all_pairs(spark):
     assert len(near_duplicates.keep_one_of_each_group(docs, 2).collect()) == 1 + len(set(label))
 
 
+def test_near_duplicates_with_repeated_ids_and_without_rows(spark):
+    docs = documents(spark)
+    other = docs.where("doc_id = 4").selectExpr("doc_id", "cast(null as string) text", "lang", "source", "kept", "size")
+    found = near_duplicates.near_duplicate_groups(docs.unionByName(docs).unionByName(other)).collect()
+    assert len(found) == 2 * len(TEXTS) + 1
+    assert {r.component_id for r in found if r.doc_id in (4, 5, 6, 7)} == {4}
+    assert near_duplicates.near_duplicate_groups(docs.limit(0)).isEmpty()
+
+
 def test_leftover_classes_are_compared_within_a_band():
     from unifold.llm import shingles
 

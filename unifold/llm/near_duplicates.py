@@ -18,14 +18,14 @@ id take no part. Rows that repeat an id are one document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from unifold.llm.scan import slices
+from unifold.llm.scan import WORD_PATTERN, slices
 from unifold.llm.shingles import BANDS, KEPT_BITS, ROWS, band_hashes, low_bits, minima, set_digests, shingle_sets
 from unifold.operators.graph import connected_components
 from unifold.session import cut_lineage, scratch_path
@@ -101,46 +101,75 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return sides.select("src", "dst", "first", "second").mapInArrow(compared, "src long, dst long")
 
 
-def _links_between_groups(members: DataFrame, percent: int) -> DataFrame:
-    """Links from each class outside its band's main group to classes of other groups."""
-    one = F.struct("doc", "own", "n_shingles", "bands", "bits", "shingles")
+def _in_blocks(members: DataFrame, compare: Callable[[int, pa.StructArray, pa.StructArray], list], schema: str, *carried: str) -> DataFrame:
+    """The pairs of numbers that ``compare`` finds for a band's classes outside its main group against all of the band."""
+    one = F.struct("doc", "own", "n_shingles", "bands", "bits", *carried)
     members = members.withColumn("part", F.pmod(F.xxhash64("doc"), F.ceil(F.col("n") / BLOCK)))
     held = members.groupBy("band", "part").agg(F.collect_list(one).alias("held"))
     asked = members.where("own <> main").groupBy("band", F.col("part").alias("turn")).agg(F.collect_list(one).alias("asked"))
+    names = [field.split()[0] for field in schema.split(", ")]
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for band, asking, holding in zip(*(batch.column(name) for name in ("band", "asked", "held"))):
-                found = np.array(_linked(band.as_py(), asking.values, holding.values, percent), np.int64).reshape(-1, 2)
-                yield pa.RecordBatch.from_arrays([pa.array(found.min(1)), pa.array(found.max(1))], names=["src", "dst"])
+                found = np.array(compare(band.as_py(), asking.values, holding.values), np.int64).reshape(-1, 2)
+                yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=names)
 
     blocks = asked.join(held, "band").repartition("band", "turn", "part").select("band", "asked", "held")
-    return blocks.mapInArrow(compared, "src long, dst long").distinct()
+    return blocks.mapInArrow(compared, schema).distinct()
+
+
+def _links_between_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links from each class outside its band's main group to classes of other groups.
+
+    Signatures are compared first. Only classes with a likely partner bring their full sets.
+    """
+    hopeful = _in_blocks(members, lambda *blocks: _with_partners(*blocks, percent), "band long, doc long")
+    members = members.join(_stored(hopeful, "likely-partners"), ["band", "doc"], "left_semi").join(sets, "doc")
+    return _in_blocks(members, lambda *blocks: _linked(*blocks, percent), "src long, dst long", "shingles")
+
+
+def _likely(band: int, asking: pa.StructArray, holding: pa.StructArray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Places of likely partners between two blocks of a band; pairs that share an earlier band are left to it."""
+
+    def columns(rows: pa.StructArray) -> tuple[np.ndarray, ...]:
+        lists = (np.asarray(rows.field(name).flatten()).reshape(len(rows), -1) for name in ("bands", "bits"))
+        return np.asarray(rows.field("own")), np.asarray(rows.field("n_shingles")), *lists
+
+    own, size, bands, bits = columns(holding)
+    for k, (group, count, places, signature) in enumerate(zip(*columns(asking))):
+        alike = ~(bits ^ signature).view(np.uint64).reshape(-1, KEPT_BITS, _LANES)
+        same = np.bitwise_count(np.bitwise_and.reduce(alike, axis=1)).sum(1)
+        likely = (same / (BANDS * ROWS) - _CHANCE) / (1 - _CHANCE) >= percent / 100 - _ERROR
+        in_size = 100 * np.minimum(size, count) >= percent * np.maximum(size, count)
+        others = np.flatnonzero(likely & in_size & (own != group))
+        others = others[places[(bands[others] == places).argmax(1)] == band]
+        if len(others):
+            yield k, others
+
+
+def _with_partners(band: int, asking: pa.StructArray, holding: pa.StructArray, percent: int) -> list[tuple[int, int]]:
+    """(band, doc) of the classes on either side that have a likely partner on the other."""
+    asked, held = np.asarray(asking.field("doc")), np.asarray(holding.field("doc"))
+    found = set()
+    for k, others in _likely(band, asking, holding, percent):
+        found.update((int(asked[k]), *held[others].tolist()))
+    return [(band, doc) for doc in found]
 
 
 def _linked(band: int, asking: pa.StructArray, holding: pa.StructArray, percent: int) -> list[tuple[int, int]]:
-    """The links between two blocks of a band; pairs that share an earlier band are left to it."""
-    numbers = lambda rows, name: np.asarray(rows.field(name))
-    table = lambda rows, name: np.asarray(rows.field(name).flatten()).reshape(len(rows), -1)
-    doc, own, size, bands, bits = (f(holding, name) for f, name in ((numbers, "doc"), (numbers, "own"), (numbers, "n_shingles"), (table, "bands"), (table, "bits")))
+    """The links between two blocks of a band, confirmed on full sets; the lower id comes first."""
+    asked, held = np.asarray(asking.field("doc")), np.asarray(holding.field("doc"))
     sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in holding.field("shingles")]
+    size = np.array([len(own) for own in sets])
     links = []
-    for k, shingles in enumerate(asking.field("shingles")):
-        mine = {name: f(asking.slice(k, 1), name)[0] for f, name in ((numbers, "doc"), (numbers, "own"), (numbers, "n_shingles"), (table, "bands"), (table, "bits"))}
-        alike = ~(bits ^ mine["bits"]).view(np.uint64).reshape(-1, KEPT_BITS, _LANES)
-        same = np.bitwise_count(np.bitwise_and.reduce(alike, axis=1)).sum(1)
-        likely = (same / (BANDS * ROWS) - _CHANCE) / (1 - _CHANCE) >= percent / 100 - _ERROR
-        in_size = 100 * np.minimum(size, mine["n_shingles"]) >= percent * np.maximum(size, mine["n_shingles"])
-        others = np.flatnonzero(likely & in_size & (own != mine["own"]))
-        others = others[mine["bands"][(bands[others] == mine["bands"]).argmax(1)] == band]
-        if not len(others):
-            continue
-        whole = np.frombuffer(shingles.as_buffer(), np.uint64)
+    for k, others in _likely(band, asking, holding, percent):
+        whole = np.frombuffer(asking.field("shingles")[k].as_buffer(), np.uint64)
         theirs = np.concatenate([sets[other] for other in others])
         met = whole[np.minimum(np.searchsorted(whole, theirs), len(whole) - 1)] == theirs
         common = np.add.reduceat(met, np.cumsum(size[others]) - size[others], dtype=np.int64)
         linked = 100 * common >= percent * (size[others] + len(whole) - common)
-        links += [(int(mine["doc"]), int(other)) for other in doc[others[linked]]]
+        links += [tuple(sorted((int(asked[k]), int(other)))) for other in held[others[linked]]]
     return links
 
 
@@ -158,7 +187,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
 
     entries = classes.select("doc", F.explode("bands").alias("band"))
     lowest = entries.groupBy("band").agg(F.min("doc").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    shared = cut_lineage(entries.join(lowest, "band"))
+    shared = _stored(entries.join(lowest, "band"), "shared-bands")
     wanted = _stored(shared.select("doc").distinct(), "compared-documents")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +195,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
             sets = [own.tobytes() for own in shingle_sets(part.column("text"), words)]
             yield pa.RecordBatch.from_arrays([part.column("doc"), pa.array(sets, pa.binary())], names=["doc", "shingles"])
 
-    sets = _stored(source.join(wanted, "doc", "left_semi").mapInArrow(full_sets, "doc long, shingles binary").dropDuplicates(["doc"]), "shingle-sets")
+    texts = source.where(F.col("text").rlike(WORD_PATTERN)).join(wanted, "doc", "left_semi").groupBy("doc").agg(F.min("text").alias("text"))
+    sets = _stored(texts.mapInArrow(full_sets, "doc long, shingles binary"), "shingle-sets")
     bits = classes.select("doc", "n_shingles", "bits")
     stars = shared.where("doc <> leader").select("leader", "doc").distinct()
     stars = stars.join(bits.alias("a"), F.col("a.doc") == F.col("leader")).join(bits.alias("b"), F.col("b.doc") == stars["doc"])
@@ -178,10 +208,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
         found = df.join(groups.toDF(column, label), column, "left")
         return found.withColumn(label, F.coalesce(label, column))
 
-    members = cut_lineage(labelled(labelled(shared, "doc", "own"), "leader", "main"))
+    members = _stored(labelled(labelled(shared, "doc", "own"), "leader", "main"), "band-members")
     apart = members.where("own <> main").select("band").distinct()
-    members = members.join(apart, "band", "left_semi").join(classes.drop("digest"), "doc").join(sets, "doc")
-    more = cut_lineage(_links_between_groups(members, percent))
+    members = members.join(apart, "band", "left_semi").join(classes.drop("digest"), "doc")
+    more = cut_lineage(_links_between_groups(members, sets, percent))
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more)).select("node", "component")
 
