@@ -76,6 +76,12 @@ def test_follow_chains_matches_brute_force(spark):
         assert got[n] == brute_walk(succ, n), n
 
 
+def test_long_chain_is_followed_to_its_end(spark):
+    links = spark.range(1000).selectExpr("format_string('%04d', id) src", "format_string('%04d', id + 1) dst")
+    walked = follow_chains(links, links.selectExpr("src node"))
+    assert walked.filter("terminal = '1000' and hops = 1000 - cast(node as int) and not in_cycle").count() == 1000
+
+
 def test_connected_components_matches_union_find(spark):
     rnd = random.Random(3)
     nodes = [f"n{i:02d}" for i in range(50)]

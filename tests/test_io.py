@@ -134,3 +134,14 @@ def test_documents_from_csv_files(spark, tmp_path):
     assert row.canonical_ipp == "61"
     assert '"family":"SANDOVAL","given":["Lior"]' in row.patient_json
     assert '"line":["4, impasse Bleue"],"city":"Brest"' in row.patient_json and '"valueBoolean":false' in row.patient_json
+
+
+def test_round_trip_check_reports_each_difference(spark, tmp_path):
+    from unifold.plans.export_jobs import JSONL_DIR, PARQUET_DIR, roundtrip_issues
+
+    stored = [(("1", "male"),), (("2", "male"),), (("3", "male"),)]
+    spark.createDataFrame(stored, "patient struct<id: string, gender: string>").write.parquet(f"{tmp_path}/{PARQUET_DIR}")
+    lines = ['{"id":"1","gender":"male"}', '{"id":"2","gender":"female"}', '{"id":"4","gender":"male"}']
+    spark.createDataFrame([(line,) for line in lines], "value string").write.text(f"{tmp_path}/{JSONL_DIR}")
+    found = {r.canonical_ipp: r.issue for r in roundtrip_issues(spark, str(tmp_path)).collect()}
+    assert found == {"2": "differs", "3": "missing_in_jsonl", "4": "missing_in_parquet"}

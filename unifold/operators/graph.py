@@ -55,6 +55,23 @@ def _fingerprint(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first())
 
 
+def _jumps_to_ends(links: DataFrame) -> DataFrame:
+    """Every ``src`` with the node where its walk ends, or with one on the cycle it runs into.
+
+    All jumps are joined with themselves, so each round doubles their length. The nodes
+    that jumps land on only grow fewer; once their number stays the same, every walk has
+    reached its end or its cycle.
+    """
+    jumps = cut_lineage(links.select("src", "dst", F.lit(1).cast("long").alias("hops")))
+    seen = None
+    while (landed := jumps.agg(F.countDistinct("dst")).first()[0]) != seen:
+        seen = landed
+        ahead = jumps.select(F.col("src").alias("dst"), F.col("dst").alias("next"), F.col("hops").alias("more"))
+        longer = F.col("hops") + F.coalesce("more", F.lit(0))
+        jumps = cut_lineage(jumps.join(ahead, "dst", "left").select("src", F.coalesce("next", "dst").alias("dst"), longer.alias("hops")))
+    return jumps
+
+
 def follow_chains(links: DataFrame, starts: DataFrame) -> DataFrame:
     """Walk single-successor links from every start to the end of its chain.
 
@@ -65,43 +82,23 @@ def follow_chains(links: DataFrame, starts: DataFrame) -> DataFrame:
     * a walk that reaches an id a second time is a cycle: ``terminal`` is the
       smallest id on the cycle and ``hops`` counts edges up to that repeat arrival.
 
-    Each round advances every unfinished walk by one edge; the walk carries the
-    ids it visited, which is as long as the chain itself.
+    The number of rounds grows with the logarithm of the longest chain.
     """
-    step = links.select(F.col("src").alias("cur"), F.col("dst").alias("nxt"))
-    walks = starts.select(
-        F.col("node"),
-        F.col("node").alias("cur"),
-        F.lit(0).alias("hops"),
-        F.array(F.col("node")).alias("path"),
+    jumps = _jumps_to_ends(links)
+    landed = jumps.select(F.col("dst").alias("src")).distinct()
+    looped = cut_lineage(links.join(landed, "src", "left_semi").select("src", "dst"))
+    on_cycle = looped.select("src")
+    cycles = cut_lineage(connected_components(looped).select(F.col("node").alias("dst"), F.col("component").alias("terminal"), "size"))
+    into = jumps.join(on_cycle.withColumnRenamed("src", "dst"), "dst", "left_semi").select("src")
+    tails = _jumps_to_ends(links.join(into, "src", "left_semi").join(on_cycle, "src", "left_anti"))
+
+    ended = jumps.join(into, "src", "left_anti").select("src", F.col("dst").alias("terminal"), "hops", F.lit(False).alias("in_cycle"))
+    caught = tails.join(cycles, "dst").select("src", "terminal", (F.col("hops") + F.col("size")).alias("hops"), F.lit(True).alias("in_cycle"))
+    around = cycles.select(F.col("dst").alias("src"), "terminal", F.col("size").alias("hops"), F.lit(True).alias("in_cycle"))
+    found = ended.unionByName(caught).unionByName(around).withColumnRenamed("src", "node")
+    return starts.select("node").join(found, "node", "left").select(
+        "node",
+        F.coalesce("terminal", "node").alias("terminal"),
+        F.coalesce("hops", F.lit(0)).cast("int").alias("hops"),
+        F.coalesce("in_cycle", F.lit(False)).alias("in_cycle"),
     )
-    walks = cut_lineage(walks)
-    finished: list[DataFrame] = []
-    while True:
-        moved = walks.join(step, "cur", "left")
-        ended = moved.filter(F.col("nxt").isNull()).select(
-            "node", F.col("cur").alias("terminal"), "hops", F.lit(False).alias("in_cycle")
-        )
-        going = moved.filter(F.col("nxt").isNotNull())
-        seen_at = F.array_position(F.col("path"), F.col("nxt"))
-        looped = going.filter(seen_at > 0).select(
-            "node",
-            F.array_min(F.slice(F.col("path"), seen_at, F.size("path"))).alias("terminal"),
-            (F.col("hops") + 1).alias("hops"),
-            F.lit(True).alias("in_cycle"),
-        )
-        finished.append(cut_lineage(ended.unionByName(looped)))
-        walks = cut_lineage(
-            going.filter(seen_at == 0).select(
-                "node",
-                F.col("nxt").alias("cur"),
-                (F.col("hops") + 1).alias("hops"),
-                F.concat(F.col("path"), F.array(F.col("nxt"))).alias("path"),
-            )
-        )
-        if walks.isEmpty():
-            break
-    result = finished[0]
-    for part in finished[1:]:
-        result = result.unionByName(part)
-    return result.select("node", "terminal", F.col("hops").cast("int").alias("hops"), "in_cycle")

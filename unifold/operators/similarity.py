@@ -12,8 +12,6 @@ a gram shared by many names rarely appears in a prefix.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,46 +37,50 @@ def similar_pairs(
 ) -> DataFrame:
     """All pairs (id_a < id_b) in the same block with different texts and Jaccard >= threshold.
 
-    Returns ``id_a, id_b, similarity``. Exact: no qualifying pair is missed.
+    Returns ``id_a, id_b, similarity``. Exact: no qualifying pair is missed. Ids are
+    unique. Each distinct text of a block is compared once; rows with equal texts never
+    meet, and only similar texts are expanded to their ids.
     """
-    base = rows.select(
+    owners = rows.select(
         F.col(id_col).alias("id"),
         F.col(block_col).alias("block"),
         F.col(text_col).alias("text"),
-    ).withColumn("grams", trigram_set(F.col("text")))
-    exploded = base.select("id", "block", "text", "grams", F.explode("grams").alias("gram"))
+    )
+    base = owners.select("block", "text").distinct().withColumn("grams", trigram_set(F.col("text")))
+    exploded = base.select("block", "text", "grams", F.explode("grams").alias("gram"))
     # one global gram order, rarest first, so that prefixes are made of selective grams
     frequency = exploded.groupBy("gram").agg(F.count(F.lit(1)).alias("gram_rows"))
-    by_rarity = Window.partitionBy("id", "block", "text").orderBy("gram_rows", "gram")
+    by_rarity = Window.partitionBy("block", "text").orderBy("gram_rows", "gram")
     size = F.size("grams")
     prefix_len = size - F.ceil(size * F.lit(threshold) - F.lit(1e-9)) + 1
     prefixed = (
         exploded.join(frequency, "gram")
         .withColumn("gram_rank", F.row_number().over(by_rarity))
         .filter(F.col("gram_rank") <= prefix_len)
-        .select("id", "block", "text", "grams", "gram")
+        .select("block", "text", "grams", "gram")
     )
     a = prefixed.alias("a")
     b = prefixed.alias("b")
     candidates = (
         a.join(b, (F.col("a.block") == F.col("b.block")) & (F.col("a.gram") == F.col("b.gram")))
-        .filter((F.col("a.id") < F.col("b.id")) & (F.col("a.text") != F.col("b.text")))
+        .filter(F.col("a.text") < F.col("b.text"))
         .select(
-            F.col("a.id").alias("id_a"),
-            F.col("b.id").alias("id_b"),
+            "a.block",
+            F.col("a.text").alias("text_a"),
+            F.col("b.text").alias("text_b"),
             F.col("a.grams").alias("ga"),
             F.col("b.grams").alias("gb"),
         )
-        .dropDuplicates(["id_a", "id_b"])
+        .dropDuplicates(["block", "text_a", "text_b"])
     )
     inter = F.size(F.array_intersect("ga", "gb"))
     union = F.size(F.array_union("ga", "gb"))
     need = F.ceil(union * F.lit(threshold) - F.lit(1e-9))
-    return candidates.filter(inter >= need).select(
-        "id_a", "id_b", (inter / union).cast("double").alias("similarity")
+    similar = candidates.filter(inter >= need).select(
+        "block", "text_a", "text_b", (inter / union).cast("double").alias("similarity")
+    )
+    for side in "ab":
+        similar = similar.join(owners.toDF(f"own_{side}", "block", f"text_{side}"), ["block", f"text_{side}"])
+    return similar.filter("own_a <> own_b").select(
+        F.least("own_a", "own_b").alias("id_a"), F.greatest("own_a", "own_b").alias("id_b"), "similarity"
     )
-
-
-def min_prefix_overlap(threshold: float, size: int) -> int:
-    """Prefix length used for a set of ``size`` grams (exposed for tests)."""
-    return size - math.ceil(size * threshold - 1e-9) + 1

@@ -70,11 +70,21 @@ def labelled_pairs(spark: SparkSession, root: str, xwalk: DataFrame) -> DataFram
 
 
 def linkage_rule_evaluation(spark: SparkSession, root: str) -> DataFrame:
-    """Agreement of the duplicate candidate rule with conclusive clerical decisions."""
+    """Agreement of the duplicate candidate rule with conclusive clerical decisions.
+
+    The rule is applied to the labelled pairs only, not to the whole population.
+    """
     surv, xwalk = _survivors_and_xwalk(spark, root)
-    predicted = duplicate_candidates_from(surv).select("canonical_a", "canonical_b", F.lit(True).alias("predicted"))
-    labelled = labelled_pairs(spark, root, xwalk).join(predicted, ["canonical_a", "canonical_b"], "left")
-    hit = F.coalesce(F.col("predicted"), F.lit(False))
+    person = F.struct("birth_date", "gender", "family_name", F.try_element_at("given_names", F.lit(1)).alias("first_given"))
+    labelled = labelled_pairs(spark, root, xwalk)
+    for side in "ab":
+        labelled = labelled.join(surv.select(F.col("canonical_ipp").alias(f"canonical_{side}"), person.alias(side)), f"canonical_{side}", "left")
+
+    def same(field: str) -> Column:
+        return F.coalesce(F.col(f"a.{field}") == F.col(f"b.{field}"), F.lit(False))
+
+    known = F.coalesce(F.col("a.gender") != "unknown", F.lit(False))
+    hit = known & same("gender") & same("birth_date") & (same("family_name") | same("first_given"))
     counts = labelled.agg(
         F.count(F.lit(1)).alias("labelled"),
         F.count_if(hit & F.col("is_match")).alias("true_pos"),

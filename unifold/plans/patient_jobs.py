@@ -188,7 +188,7 @@ def duplicate_candidates_from(surv: DataFrame) -> DataFrame:
     """Pairs of survivors with the same birth date and known gender and a shared name.
 
     Two equi-joins, one per matching name field, so only pairs that qualify are
-    ever formed.
+    ever formed. Pairs that share both names come from the first join alone.
     """
     base = surv.filter(
         F.col("canonical_ipp").isNotNull() & F.col("birth_date").isNotNull() & (F.col("gender") != "unknown")
@@ -216,7 +216,7 @@ def duplicate_candidates_from(surv: DataFrame) -> DataFrame:
             F.coalesce(F.col("a.first_given") == F.col("b.first_given"), F.lit(False)).alias("same_first_given"),
         )
 
-    return pairs("family_name").unionByName(pairs("first_given")).dropDuplicates(["canonical_a", "canonical_b"])
+    return pairs("family_name").unionByName(pairs("first_given").filter(~F.col("same_family")))
 
 
 def duplicate_candidates(spark: SparkSession, root: str) -> DataFrame:
