@@ -2,12 +2,16 @@
 
 The byte-level vocabularies used here never join characters across a space that is
 followed by a visible character. A text can therefore be cut at such spaces, and
-each distinct piece of a batch is encoded once.
+each distinct piece of a batch is encoded once. Where the tokenizer also keeps letters,
+digits, marks and line ends apart, plain words are cut there too: their parts recur far
+more often and only need the vocabulary's merges.
 """
 
 from __future__ import annotations
 
 import os
+import re
+from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -17,6 +21,10 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 _REMEMBERED = 150_000
+#: Marks that no special token or contraction begins with.
+_MARKS = r'[.,;:!?#*$%&()/@_+="-]+'
+_PLAIN_WORD = rf"^(?:(?:[A-Za-z0-9]+|{_MARKS})+\n?)+$"
+_PARTS = re.compile(rf"Ġ?[A-Za-z]+|Ġ?[0-9]+|Ġ?{_MARKS}|Ċ")
 
 
 def default_tokenizer() -> str:
@@ -39,35 +47,39 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._remembered: dict[str, bytes] = {}
-        (self._return,) = self._tokenizer.encode("\r", add_special_tokens=False).ids
+        self._part = lru_cache(2 * _REMEMBERED)(self._merged)
+        self._apart = self._keeps_parts_apart()
+
+    def _keeps_parts_apart(self) -> bool:
+        """Whether the tokenizer itself cuts plain words where ``_PARTS`` does."""
+        splitter = self._tokenizer.pre_tokenizer
+        if self._tokenizer.normalizer is not None or splitter is None:
+            return False
+        found = [part for part, _ in splitter.pre_tokenize_str(" ab.#\nCde12345\n-f 6")]
+        return found == ["Ġab", ".#", "Ċ", "Cde", "12345", "Ċ", "-", "f", "Ġ6"]
+
+    def _merged(self, part: str) -> bytes:
+        """Ids of one part, written in the vocabulary's own characters."""
+        return np.array([token.id for token in self._tokenizer.model.tokenize(part)], "<u4").tobytes()
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    def _encoded_words(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of each word with a space before it.
-
-        Most words are encoded as one long text, with a carriage return after each. Its id
-        then tells the words apart, unless white space beside it could join with it.
-        """
-        plain = [word for word in words if word and not word[0].isspace() and not word[-1].isspace() and "\r" not in word]
-        known = set(plain)
-        other = [word for word in words if word not in known]
-        found = dict(zip(other, self._encoded([" " + word for word in other])))
-        if plain:
-            ids = np.array(self._tokenizer.encode_batch_fast(["".join(f" {word}\r" for word in plain)], add_special_tokens=False)[0].ids, "<u4")
-            ends = (4 * np.flatnonzero(ids == self._return)).tolist()
-            raw = ids.tobytes()
-            found |= {word: raw[start + 4 : end] for word, start, end in zip(plain, [-4, *ends], ends)}
-        return found
-
-    def _pieces(self, words: list[str]) -> list[bytes]:
-        """The same, in order; frequent words are remembered between calls."""
+    def _pieces(self, words: list[str], plain: list[bool]) -> list[bytes]:
+        """Ids of each word with a space before it, in order; frequent words are remembered between calls."""
         known = self._remembered
-        fresh = self._encoded_words([word for word in words if word not in known])
-        found = [known[word] if word in known else fresh[word] for word in words]
-        known.update(islice(fresh.items(), max(0, _REMEMBERED - len(known))))
+        found = list(map(known.get, words))
+        fresh = [k for k, ids in enumerate(found) if ids is None]
+        other = []
+        for k in fresh:
+            if plain[k]:
+                found[k] = b"".join(map(self._part, _PARTS.findall("Ġ" + words[k].replace("\n", "Ċ"))))
+            else:
+                other.append(k)
+        for k, ids in zip(other, self._encoded([" " + words[k] for k in other])):
+            found[k] = ids
+        known.update((words[k], found[k]) for k in islice(fresh, max(0, _REMEMBERED - len(known))))
         return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -78,26 +90,25 @@ class TextEncoder:
         parts = pc.split_pattern(texts, " ")
         bounds = np.asarray(parts.offsets).astype(np.int64)
         coded = parts.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
+        distinct = coded.dictionary
+        words = distinct.to_numpy(zero_copy_only=False).tolist()
         codes = np.asarray(coded.indices).astype(np.int64)
         bounds = bounds - bounds[0]
         # Spaces in a row, or before other white space, may join: such texts are encoded whole.
-        unsafe = np.fromiter((not word or word[0].isspace() for word in words), bool, len(words))[codes]
+        joins = pc.or_(pc.equal(distinct, ""), pc.not_equal(distinct, pc.utf8_ltrim_whitespace(distinct)))
+        unsafe = np.asarray(joins)[codes]
         unsafe[bounds[:-1]] = False
         whole = np.add.reduceat(unsafe, bounds[:-1], dtype=np.int64) > 0
         heads = [words[code] for code in codes[bounds[:-1]]]
         for row in np.flatnonzero(whole):
             heads[row] = texts[int(row)].as_py()
-        units = self._pieces(words) + self._encoded(heads) + [b""]
+        plain = np.asarray(pc.match_substring_regex(distinct, _PLAIN_WORD)) & self._apart
+        units = self._pieces(words, plain.tolist()) + self._encoded(heads) + [b""]
         codes[np.repeat(whole, np.diff(bounds))] = len(units) - 1
         codes[bounds[:-1]] = len(words) + np.arange(len(texts))
         lengths = np.fromiter(map(len, units), np.int64, len(units)) // 4
-        flat = np.frombuffer(b"".join(units), "<u4")
-        taken = lengths[codes]
-        ends = np.cumsum(taken)
-        shift = (np.cumsum(lengths) - lengths)[codes] - (ends - taken)
-        ids = flat[np.repeat(shift, taken) + np.arange(ends[-1])]
-        return ids, np.concatenate([[0], ends[bounds[1:] - 1]])
+        ids = np.frombuffer(b"".join(map(units.__getitem__, codes.tolist())), "<u4")
+        return ids, np.concatenate([[0], np.cumsum(lengths[codes])[bounds[1:] - 1]])
 
 
 _encoders: dict[int, TextEncoder] = {}
