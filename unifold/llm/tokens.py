@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 from itertools import islice
 
@@ -20,11 +21,12 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-_REMEMBERED = 150_000
+_REMEMBERED = 300_000
 #: Marks that no special token or contraction begins with.
 _MARKS = r'[.,;:!?#*$%&()/@_+="-]+'
-_PLAIN_WORD = rf"^(?:(?:[A-Za-z0-9]+|{_MARKS})+\n?)+$"
-_PARTS = re.compile(rf"Ġ?[A-Za-z]+|Ġ?[0-9]+|Ġ?{_MARKS}|Ċ")
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+_PLAIN_WORD = rf"^(?:(?:{_LETTERS}|[0-9]+|{_MARKS})+\n?)+$"
+_PARTS = re.compile(rf" ?{_LETTERS}| ?[0-9]+| ?{_MARKS}|\n")
 
 
 def default_tokenizer() -> str:
@@ -47,24 +49,27 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._remembered: dict[str, bytes] = {}
-        self._part = lru_cache(2 * _REMEMBERED)(self._merged)
+        self._part = lru_cache(_REMEMBERED)(self._merged)
         self._apart = self._keeps_parts_apart()
+        if self._apart:
+            written = self._tokenizer.pre_tokenizer.pre_tokenize_str
+            self._written = {ord(sign): written(sign)[0][0] for sign in " \n" + "".join(map(chr, range(192, 256)))}
 
     def _keeps_parts_apart(self) -> bool:
         """Whether the tokenizer itself cuts plain words where ``_PARTS`` does."""
         splitter = self._tokenizer.pre_tokenizer
         if self._tokenizer.normalizer is not None or splitter is None:
             return False
-        found = [part for part, _ in splitter.pre_tokenize_str(" ab.#\nCde12345\n-f 6")]
-        return found == ["Ġab", ".#", "Ċ", "Cde", "12345", "Ċ", "-", "f", "Ġ6"]
+        found = [part for part, _ in splitter.pre_tokenize_str(" ab.#\nÉde12345\n-f 6")]
+        return found == ["Ġab", ".#", "Ċ", "Ãīde", "12345", "Ċ", "-", "f", "Ġ6"]
 
     def _merged(self, part: str) -> bytes:
-        """Ids of one part, written in the vocabulary's own characters."""
-        return np.array([token.id for token in self._tokenizer.model.tokenize(part)], "<u4").tobytes()
+        """Ids of one part; the vocabulary writes some characters in its own way."""
+        return array("I", [token.id for token in self._tokenizer.model.tokenize(part.translate(self._written))]).tobytes()
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        return [array("I", x.ids).tobytes() for x in found]
 
     def _pieces(self, words: list[str], plain: list[bool]) -> list[bytes]:
         """Ids of each word with a space before it, in order; frequent words are remembered between calls."""
@@ -74,7 +79,7 @@ class TextEncoder:
         other = []
         for k in fresh:
             if plain[k]:
-                found[k] = b"".join(map(self._part, _PARTS.findall("Ġ" + words[k].replace("\n", "Ċ"))))
+                found[k] = b"".join(map(self._part, _PARTS.findall(" " + words[k])))
             else:
                 other.append(k)
         for k, ids in zip(other, self._encoded([" " + words[k] for k in other])):
@@ -107,7 +112,7 @@ class TextEncoder:
         codes[np.repeat(whole, np.diff(bounds))] = len(units) - 1
         codes[bounds[:-1]] = len(words) + np.arange(len(texts))
         lengths = np.fromiter(map(len, units), np.int64, len(units)) // 4
-        ids = np.frombuffer(b"".join(map(units.__getitem__, codes.tolist())), "<u4")
+        ids = np.frombuffer(b"".join(map(units.__getitem__, codes.tolist())), np.uint32)
         return ids, np.concatenate([[0], np.cumsum(lengths[codes])[bounds[1:] - 1]])
 
 
