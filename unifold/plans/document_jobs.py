@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unifold.functions import reference_sql as _r
@@ -164,16 +164,20 @@ def consolidation_summary(spark: SparkSession, root: str, settings: DocumentSett
     return summary_by_gender(consolidated_documents(spark, root, settings))
 
 
-def research_eligible(docs: DataFrame) -> DataFrame:
-    """Documents that may enter research: active, not deceased, not opted out."""
+def may_enter_research() -> Column:
+    """Whether a document's patient has an id, is active, not deceased and not opted out."""
     answer = F.col("extension")[0]["valueBoolean"]
-    keep = (
+    return (
         F.col("canonical_ipp").isNotNull()
         & F.col("active")
         & F.col("deceasedDateTime").isNull()
         & (F.col("extension").isNull() | F.coalesce(~answer, F.lit(False)))
     )
-    return docs.filter(keep).select("canonical_ipp", F.col("extension").isNotNull().alias("answer_known"))
+
+
+def research_eligible(docs: DataFrame) -> DataFrame:
+    """Documents that may enter research, and whether the patient gave an answer."""
+    return docs.filter(may_enter_research()).select("canonical_ipp", F.col("extension").isNotNull().alias("answer_known"))
 
 
 def research_eligible_patients(spark: SparkSession, root: str, settings: DocumentSettings = DocumentSettings()) -> DataFrame:
@@ -181,8 +185,8 @@ def research_eligible_patients(spark: SparkSession, root: str, settings: Documen
     return research_eligible(consolidated_documents(spark, root, settings))
 
 
-def current_home_address(docs: DataFrame) -> DataFrame:
-    """Per document, the home address with the latest start (earliest position on ties).
+def current_home() -> Column:
+    """A document's home address with the latest start (earliest position on ties), or null.
 
     Picked inside each row with a fold over its own array, so no shuffle is needed.
     """
@@ -194,8 +198,12 @@ def current_home_address(docs: DataFrame) -> DataFrame:
         )
         return F.when(newer, a).otherwise(acc)
 
-    best = F.aggregate(F.slice(homes, 2, 1 << 30), F.try_element_at(homes, F.lit(1)), better)
-    return docs.filter(F.size(homes) > 0).select("canonical_ipp", best.alias("address"))
+    return F.aggregate(F.slice(homes, 2, 1 << 30), F.try_element_at(homes, F.lit(1)), better)
+
+
+def current_home_address(docs: DataFrame) -> DataFrame:
+    """The current home address of every document that has one."""
+    return docs.select("canonical_ipp", current_home().alias("address")).filter(F.col("address").isNotNull())
 
 
 def current_address(spark: SparkSession, root: str, settings: DocumentSettings = DocumentSettings()) -> DataFrame:
@@ -247,6 +255,19 @@ def largest_documents(spark: SparkSession, root: str, settings: DocumentSettings
     return largest(consolidated_documents(spark, root, settings))
 
 
+def over_size(docs: DataFrame, max_bytes: int, max_addresses: int) -> DataFrame:
+    """The documents whose JSON text or address array is over its limit, with their sizes."""
+    addresses = F.coalesce(F.array_size("address"), F.lit(0)).cast("long")
+    sized = docs.select("canonical_ipp", F.octet_length("patient_json").cast("long").alias("json_bytes"), addresses.alias("addresses"))
+    flagged = sized.withColumns({"over_bytes": F.col("json_bytes") > max_bytes, "over_addresses": F.col("addresses") > max_addresses})
+    return flagged.filter("over_bytes OR over_addresses")
+
+
+def document_size_watch(spark: SparkSession, root: str, max_bytes: int = 2000, max_addresses: int = 6) -> DataFrame:
+    """Consolidated documents over a size limit, found before identity clusters outgrow a row."""
+    return over_size(consolidated_documents(spark, root), max_bytes, max_addresses)
+
+
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from unifold.sources.tables import (
     PATIENTS,
     REGISTRY,
     REVIEWS,
+    ntz_literal,
     read_table,
 )
 from unifold.functions import reference_sql as _r
@@ -237,6 +239,24 @@ def id_link_components(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def crosswalk_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Ids of the ``new`` crosswalk that resolve to another id than in ``old``.
+
+    An id that ``old`` does not hold stood for itself.
+    """
+    earlier = old.select("ipp", F.col("canonical_ipp").alias("earlier"))
+    both = new.filter("ipp IS NOT NULL").join(earlier, "ipp", "left")
+    moved = both.select("ipp", F.coalesce("earlier", "ipp").alias("old_canonical_ipp"), F.col("canonical_ipp").alias("new_canonical_ipp"))
+    return moved.filter("old_canonical_ipp <> new_canonical_ipp")
+
+
+def id_changes_between_loads(spark: SparkSession, root: str, t0=dt.datetime(2025, 1, 1), t1=dt.datetime(2026, 1, 1)) -> DataFrame:
+    """Ids that other systems must re-key after the registry rows landed from ``t0`` up to ``t1``."""
+    registry = read_table(spark, root, REGISTRY)
+    old, new = (crosswalk(registry.filter(F.col("loaded_at") < ntz_literal(t))) for t in (t0, t1))
+    return crosswalk_changes(old, new)
+
+
 def canonical_id_fan_in(spark: SparkSession, root: str) -> DataFrame:
     """Per canonical id: registered ids resolving to it and feed rows filed under them.
 
