@@ -1,5 +1,6 @@
 """Jobs without reference SQL, checked against exact or brute-force answers on the odd tables."""
 
+import datetime as dt
 import json
 from collections import Counter, defaultdict
 
@@ -117,19 +118,22 @@ def test_documents_reports_match_python(spark, odd):
         assert s.no_address == sum(1 for d in mine if "address" not in d)
 
 
-def test_match_model_beats_majority_on_held_out_pairs(spark, odd):
-    surv, xwalk = linkage_jobs._survivors_and_xwalk(spark, odd)
-    labels = linkage_jobs.labelled_pairs(spark, odd, xwalk)
+def test_match_model_tells_held_out_pairs_apart(spark):
+    """Made-up people, each recorded twice; their neighbours share the birth date but not the names."""
+    people, pairs = [], []
+    for k in range(80):
+        name, day = "".join(chr(65 + (k * step) % 26) for step in (1, 3, 7, 11)), dt.date(1950 + k // 2, 5, 17)
+        people += [(f"a{k:02}", name, None, [name[::-1]], day, "female"), (f"b{k:02}", name, None, [name[::-1]], day, "female")]
+        pairs += [(f"a{k:02}", f"b{k:02}", True), (f"a{k:02}", f"b{k ^ 1:02}", False)]
+    surv = spark.createDataFrame(
+        people, "canonical_ipp string, family_name string, usual_name string, given_names array<string>, birth_date date, gender string"
+    )
+    labels = spark.createDataFrame(pairs, "canonical_a string, canonical_b string, is_match boolean")
     data = linkage_jobs.comparison_features(labels, surv).withColumn("label", F.col("is_match").cast("double"))
-    train = data.filter(F.abs(F.hash("canonical_a", "canonical_b")) % 4 != 0)
-    held_out = data.filter(F.abs(F.hash("canonical_a", "canonical_b")) % 4 == 0)
-    model = linkage_jobs.train_match_model(train)
-    scored = model.transform(held_out).select("label", "prediction").collect()
-    if not scored:
-        return
-    accuracy = sum(r.label == r.prediction for r in scored) / len(scored)
-    majority = max(Counter(r.label for r in scored).values()) / len(scored)
-    assert accuracy >= majority
+    held_out = F.substring("canonical_a", 3, 1).isin("0", "5")
+    scored = linkage_jobs.train_match_model(data.filter(~held_out)).transform(data.filter(held_out)).select("label", "prediction").collect()
+    assert Counter(r.label for r in scored) == {0.0: 16, 1.0: 16}
+    assert all(r.label == r.prediction for r in scored)
 
 
 def test_orphans_and_overlaps_are_consistent(spark, odd):
