@@ -113,6 +113,17 @@ def test_mix_meets_targets(spark):
     assert mixing.mix_sources(docs.limit(0)).isEmpty()
 
 
+def test_words_are_encoded_as_in_their_text():
+    encoder = TextEncoder(open(default_tokenizer(), encoding="utf-8").read())
+    pieces = ["a", "Été", "the", "12", "²", ".", "#$", "\n", "\n\n", " ", "  ", "\t", "\r", "'s", "<|endoftext|>", "|", "漢", "\x85"]
+    picked = np.random.default_rng(8).integers(0, len(pieces), (3000, 12))
+    texts = ["".join(pieces[k] for k in row) for row in picked] + [None, ""]
+    for _ in range(2):
+        ids, bounds = encoder.encode(pa.array(texts))
+        for text, start, end in zip(texts, bounds, bounds[1:]):
+            assert ids[start:end].tolist() == encoder._tokenizer.encode(text or "", add_special_tokens=False).ids, text
+
+
 def test_token_files_round_trip(spark, tmp_path):
     path = f"{tmp_path}/tokens"
     token_files.write_token_files(documents(spark), path, default_tokenizer(), shard_tokens=500)
