@@ -184,6 +184,19 @@ def test_repeated_passages_stay_once(spark):
     assert found == {0: texts[0], 1: None, 2: "Quite another start\nand another end.", 3: texts[3]}
 
 
+def test_passages_inside_long_sentences_are_found_at_any_offset(spark):
+    # made-up words without any sentence end
+    passage = prose(20, 80, 5000).replace(".", "")
+    texts = [f"{prose(21, 30, 5000)} {passage}".replace(".", "")]
+    texts += [f"{prose(30 + k, 30 + k, 5000)} {passage} {prose(50 + k, 25, 5000)}".replace(".", "") for k in range(10)]
+    found = {r.doc_id: r.text.split() for r in shared_passages.remove_repeated_passages(documents(spark, texts)).collect()}
+    assert found[0] == texts[0].split()
+    for k in range(1, 11):
+        own = texts[k].split()
+        assert found[k][: 29 + k] == own[: 29 + k] and found[k][-25:] == own[-25:]
+        assert len(own) - len(found[k]) >= 80 - 2 * 18
+
+
 def test_languages_are_learned(spark):
     # made-up words of two invented languages
     rows = [(k, " ".join(np.random.default_rng(k).choice(["tho", "wha", "ing"] if k % 2 else ["zei", "ung", "sch"], 30)), "aa" if k % 2 else "bb") for k in range(80)]

@@ -5,9 +5,14 @@ whole corpus. The first one stays: that of the lowest document id, then the earl
 the text. The sentences that any other one covers are cut out.
 
 A sentence ends at a full stop, question or exclamation mark before white space, and at
-a line end; a long one counts as several. A run starts at each sentence and takes as many
-as it needs to hold three sentences and twenty words, so short phrases that recur by
-chance stay. Case is ignored. Null texts stay null. Rows with a null id stay as they are,
+a line end. One of more than ten words counts as several: of any ten words in a row, the
+one with the lowest hash opens a new part. The nearest words alone decide that, so equal
+passages are parted alike wherever in a sentence they begin.
+
+A run starts at each sentence and takes as many as it needs to hold three sentences and
+twenty words, so short phrases that recur by chance stay. A passage that repeats in the
+middle of long sentences is found if it has 58 words, and mostly from 45 on; a few words
+at its edges may stay. Case is ignored. Null texts stay null. Rows with a null id stay as they are,
 and rows that repeat an id count as one document.
 """
 
@@ -28,22 +33,35 @@ _ENDS = np.zeros(256, bool)
 _ENDS[list(b".!?")] = True
 
 
+def _lowest(values: np.ndarray, length: int) -> np.ndarray:
+    """Which values are the lowest, and of equal ones the last, of some ``length`` in a row."""
+    chosen = np.zeros(len(values), bool)
+    windows = len(values) - length + 1
+    if windows > 0:
+        least, at = values[:windows].copy(), np.arange(windows)
+        for k in range(1, length):
+            lower = values[k : k + windows] <= least
+            np.copyto(least, values[k : k + windows], where=lower)
+            at[lower] = np.flatnonzero(lower) + k
+        chosen[at] = True
+    return chosen
+
+
 class _Sentences:
     """Where sentences and runs lie in a column of texts."""
 
     def __init__(self, texts: pa.Array):
         self.raw, self.bounds = utf8(texts)
         self.starts, ends = word_bounds(self.raw, self.bounds)
-        words = np.searchsorted(self.starts, self.bounds)
+        self.hashes, words = hashed_words(texts, fold_case=True)
         n = len(self.starts)
         fresh = np.zeros(n + 1, bool)
         fresh[words] = True
         if n:
             lines = np.cumsum(self.raw == 10)
             fresh[1:n] |= _ENDS[self.raw[ends[:-1] - 1]] | (lines[self.starts[1:] - 1] > lines[ends[:-1] - 1])
-        at = np.arange(n)
-        opened = np.maximum.accumulate(np.where(fresh[:n], at, 0)) if n else at
-        fresh[:n] |= (at - opened) % LONGEST_SENTENCE == 0
+        # Where a sentence begins is the lowest value, so short sentences stay whole.
+        fresh |= _lowest(np.where(fresh, np.uint64(0), np.append(self.hashes, np.uint64(0))), LONGEST_SENTENCE)
         #: The first word of each sentence, and the end of the last.
         self.first = np.append(np.flatnonzero(fresh[:n]), n)
         self.rows = np.searchsorted(self.first, words)
@@ -62,10 +80,9 @@ def _run_table(docs: DataFrame) -> DataFrame:
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             found = _Sentences(part.column("text"))
-            hashes, _ = hashed_words(part.column("text"), fold_case=True)
             ends, whole = found.runs()
             starts = np.flatnonzero(whole)
-            runs = span_hashes(hashes, found.first[starts], found.first[ends[starts]]).view(np.int64)
+            runs = span_hashes(found.hashes, found.first[starts], found.first[ends[starts]]).view(np.int64)
             own = np.searchsorted(starts, found.rows).astype(np.int32)
             sentence = (starts - np.repeat(found.rows[:-1], np.diff(own))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
