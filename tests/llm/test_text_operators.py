@@ -233,3 +233,24 @@ def test_personal_data_is_found_and_masked(spark):
     assert (found[1].n_ip, found[1].n_card, found[3].spans, found[2].spans) == (1, 1, "", "")
     clean = {r.doc_id: r.text for r in personal_data.mask_personal_data(documents(spark, texts)).collect()}
     assert clean[0] == "write to [email] or call [phone] now" and clean[2] is None and clean[3] == texts[3]
+
+
+def test_spans_across_window_edges_are_read_whole():
+    class Sees:
+        """Marks what a window shows of an address."""
+
+        def spans(self, windows):
+            return [[("email", m.start(), m.end(), 1.0) for m in re.finditer(r"[a-z]* @ ?[a-z.]*", "".join(map(chr, w)))] for w in windows]
+
+    # made-up addresses: one ends after its window, one starts before it, one is longer than any first window
+    for address in ("annamaria @ stadtkrankenhaus.example.org", f"{'anna' * 12} @ example.org", f"{'anna' * 15} @ {'haus' * 15}.example.org"):
+        text = f"{'SOME WORDS ' * 4}7 {address} AND MORE {'WORDS ' * 90}"
+        ((kind, start, end),) = personal_data.added_spans([text], [[]], Sees())[0]
+        assert (kind, text[start:end]) == ("email", address)
+
+
+def test_address_with_spaces_is_masked_after_long_text(spark):
+    # made-up address
+    texts = ["we met them by the old river road and wrote to anna1990 @ stadtkrankenhaus.example.org today", "a photo @ example.org"]
+    clean = {r.doc_id: r.text for r in personal_data.mask_personal_data(documents(spark, texts)).collect()}
+    assert clean == {0: "we met them by the old river road and wrote to [email] today", 1: texts[1]}

@@ -3,7 +3,11 @@
 Fixed patterns find the usual forms. A character tagger, trained on spans that those
 patterns label in the corpus and on made-up variants, adds forms that they miss, such as
 a phone number without its plus sign. It reads overlapping windows around every digit and
-at sign, since no kind does without one. What the windows propose is then settled for the
+at sign, since no kind does without one. A span that reaches a window's edge is read again
+in wider windows around it, until it lies whole inside one; the widest holds any e-mail
+address of the longest length allowed, 320 characters. An address with a space beside its
+at sign is also taken without the tagger if its first part holds a digit or a mark, which
+plain words before an at sign do not. What the windows propose is then settled for the
 text as a whole: the surest proposals win, none may overlap another or a pattern's span,
 and each has to pass its kind's own test.
 
@@ -27,6 +31,7 @@ from unifold.llm.tagger import Tagger, codes
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, MARGIN, SAMPLE, SURE = 64, 16, 500, 0.9
+WIDEST = 1024
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -34,6 +39,7 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+_SPACED_AT = re.compile(r"\s@\s?|@\s")
 _ANCHOR = re.compile(r"[0-9@]")
 
 Span = tuple[str, int, int]
@@ -81,6 +87,16 @@ def _emails(text: str) -> Iterator[Span]:
         at = text.find("@", free)
 
 
+def _spaced_emails(text: str) -> Iterator[Span]:
+    """Addresses with a space beside the at sign that cannot be plain words."""
+    for at in _SPACED_AT.finditer(text):
+        before = text[max(0, at.start() - 64) : at.start()]
+        local = before[len(before.rstrip(_LOCAL)) :]
+        domain = _DOMAIN.match(text, at.end())
+        if domain and re.search("[0-9._+-]", local[1:]):
+            yield "email", at.start() - len(local), domain.end()
+
+
 def pattern_spans(text: str) -> list[Span]:
     """What the fixed patterns find, by kind and place."""
     found = list(_emails(text))
@@ -99,9 +115,9 @@ def _windows(text: str) -> list[int]:
     return starts
 
 
-def _cut(text: str, start: int) -> np.ndarray:
-    window = np.zeros(WINDOW, np.int64)
-    own = codes(text[start : start + WINDOW])
+def _cut(text: str, start: int, width: int = WINDOW) -> np.ndarray:
+    window = np.zeros(width, np.int64)
+    own = codes(text[start : start + width])
     window[: len(own)] = own
     return window
 
@@ -159,17 +175,49 @@ def trained_tagger(texts: list[str], made_up: int = 1500, seed: int = 4) -> Tagg
     return tagger
 
 
+def _may_go_on(kind: str, part: str) -> bool:
+    """Whether a longer span that holds this part can still be of its kind."""
+    return part.count("@") < 2 if kind == "email" else len(_digits(part)) < 20
+
+
+def _proposed(texts: list[str], known: list[list[Span]], tagger: Tagger) -> list[set[tuple[float, Span]]]:
+    """Every whole span that may be added to the known ones of each text, with its confidence."""
+    proposed = [{(1.0, span) for span in _spaced_emails(text)} for text in texts]
+    #: Windows by row and start, each with the parts of spans it is to complete; none at first.
+    places: dict[tuple[int, int], list[Span]] = {(row, start): [] for row, text in enumerate(texts) for start in _windows(text)}
+    width = WINDOW
+    while places and width <= WIDEST:
+        parts, rows = set(), list(places)
+        most = 512 * WINDOW // width
+        for k in range(0, len(rows), most):
+            group = rows[k : k + most]
+            for (row, start), spans in zip(group, tagger.spans(np.stack([_cut(texts[row], start, width) for row, start in group]))):
+                wanted = places[row, start]
+                for kind, a, b, sure in spans:
+                    span = kind, start + a, min(start + b, len(texts[row]))
+                    if wanted and not any(span[1] < end and first < span[2] for _, first, end in wanted):
+                        continue
+                    if (a > 0 or start == 0) and (b < width or start + width >= len(texts[row])):
+                        proposed[row].add((sure, span))
+                    elif _may_go_on(kind, texts[row][span[1] : span[2]]):
+                        parts.add((row, span))
+        width *= 2
+        places = {}
+        for row, span in sorted(parts):
+            whole = [*known[row], *(own for _, own in proposed[row])]
+            if not any(first <= span[1] and span[2] <= end for _, first, end in whole):
+                # Starts on a coarse grid let neighbouring parts share a window.
+                start = max(0, (span[1] + span[2] - width) // 2)
+                places.setdefault((row, start - start % (width // 8)), []).append(span)
+    return proposed
+
+
 def added_spans(texts: list[str], known: list[list[Span]], tagger: Tagger) -> list[list[Span]]:
     """What the tagger finds in each text beside the known spans."""
-    places = [(row, start) for row, text in enumerate(texts) for start in _windows(text)]
-    proposed: list[list[tuple[float, Span]]] = [[] for _ in texts]
-    for k in range(0, len(places), 512):
-        group = places[k : k + 512]
-        for (row, start), spans in zip(group, tagger.spans(np.stack([_cut(texts[row], start) for row, start in group]))):
-            for kind, a, b, sure in spans:
-                whole = (a > 0 or start == 0) and (b < WINDOW or start + WINDOW >= len(texts[row]))
-                if whole and sure >= SURE and _TESTS[kind](texts[row][start + a : start + b]):
-                    proposed[row].append((sure, (kind, start + a, start + b)))
+    proposed = [
+        [(sure, span) for sure, span in spans if sure >= SURE and _TESTS[span[0]](text[span[1] : span[2]])]
+        for text, spans in zip(texts, _proposed(texts, known, tagger))
+    ]
     found = []
     for text, own, spans in zip(texts, known, proposed):
         taken = np.zeros(len(text) if spans else 0, bool)

@@ -141,11 +141,12 @@ class Tagger:
         return [self._spans_of(row, own) for row, own in zip(labels, sure)]
 
     def _spans_of(self, labels: np.ndarray, sure: np.ndarray) -> list[tuple[str, int, int, float]]:
-        found, start = [], None
+        found, start, further = [], None, 0
         for t, label in enumerate([*labels.tolist(), 0]):
-            if start is not None and label != labels[start] + 1:
-                found.append((self.kinds[labels[start] // 2], start, t, float(sure[start:t].mean())))
+            if start is not None and label != further:
+                found.append((self.kinds[further // 2 - 1], start, t, float(sure[start:t].mean())))
                 start = None
-            if label % 2 == 1:
-                start = t
+            # A span that began before the window shows only its further characters.
+            if label % 2 == 1 or (t == 0 and label):
+                start, further = t, label + label % 2
         return found
