@@ -210,6 +210,18 @@ def test_languages_are_learned(spark):
     assert {r.lang_pred for r in language.with_language(docs, nothing).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_from_a_sample(spark):
+    # made-up words of three invented languages, the third one rare, and many copies of one text
+    words = {"aa": ["tho", "wha", "ing"], "bb": ["zei", "ung", "sch"], "cc": ["okk", "yly", "vuv"]}
+    text = lambda lang, k: " ".join(np.random.default_rng(k).choice(words[lang], 30))
+    rows = [(text(lang, k), lang) for k in range(1500) for lang in ("aa", "bb")] + [(text("cc", k), "cc") for k in range(8)] + [(text("aa", 1), "aa")] * 1000
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    chosen = language.sampled_texts(labelled, 90).collect()
+    assert len({r.text for r in chosen}) == len(chosen) <= 90 and sum(r.lang == "cc" for r in chosen) == 8
+    model = language.learned_languages(labelled, sample=90)
+    assert [model.predict(text(lang, 5000))[0] for lang in words] == list(words)
+
+
 def test_tagger_slopes_match_differences():
     tagger = Tagger(("a", "b"), hidden=3)
     random = np.random.default_rng(0)

@@ -3,8 +3,9 @@
 A text is the set of its character n-grams (one to three letters, words apart), hashed to
 a fixed number of features and weighted by term frequency and inverse document frequency.
 The document frequencies come from every labelled document. The weights are learned on a
-bounded sample of them with the follow-the-regularised-leader rule and elastic-net
-penalties, which leaves most weights at zero. A part of the sample is held back, and one
+bounded sample of distinct ones, half of it dealt evenly to all languages and half by their
+number of texts, so that rare languages are learned too. This is done with the follow-the-regularised-leader rule and elastic-net
+penalties, which leaves most weights at zero. A fifth of each language is held back, and one
 temperature is fitted on it so that the scores are calibrated probabilities.
 
 Texts that are null or hold no letter are ``und`` with score 0. Without any labelled text
@@ -13,12 +14,13 @@ every document is ``und``. Equal texts get equal answers.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from unifold.llm.scan import slices
@@ -86,7 +88,7 @@ def fitted_model(
     texts: list[tuple[np.ndarray, np.ndarray]], languages: list[str], idf: np.ndarray,
     rate: float = 1.0, smoothing: float = 1.0, l1: float = 0.02, l2: float = 0.02, passes: int = 2,
 ) -> LanguageModel:
-    """Learn from the feature counts of labelled texts; every fifth one only sets the temperature."""
+    """Learn from the feature counts of labelled texts; every fifth one of a language only sets the temperature."""
     names = sorted(set(languages))
     model = LanguageModel(names, idf, np.zeros((FEATURES, len(names))), np.zeros(len(names)))
     gathered, squares = np.zeros((FEATURES + 1, len(names))), np.zeros((FEATURES + 1, len(names)))
@@ -97,8 +99,10 @@ def fitted_model(
         z = gathered[at]
         return np.where(np.abs(z) <= l1, 0.0, (np.sign(z) * l1 - z) / ((smoothing + np.sqrt(squares[at])) / rate + l2))
 
-    learning = [row for k, row in enumerate(rows) if k % 5 or len(rows) < 10]
-    held = [row for k, row in enumerate(rows) if k % 5 == 0]
+    learning, held, seen = [], [], Counter()
+    for row in rows:
+        seen[row[2]] += 1
+        (learning if seen[row[2]] % 5 else held).append(row)
     for _ in range(passes):
         for at, values, own in learning:
             now = weights(at)
@@ -136,20 +140,34 @@ def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
     return totals[:-1], int(totals[-1])
 
 
+def sampled_texts(labelled: DataFrame, sample: int) -> DataFrame:
+    """(text, lang, order): about ``sample`` distinct texts, and at least one of every language."""
+    order = F.xxhash64("text", "lang")
+    numbers = labelled.select("lang", order.alias("order")).distinct().groupBy("lang").count().collect()
+    total = sum(row["count"] for row in numbers)
+    quotas = [(row["lang"], max(1, int(sample / 2 * (1 / len(numbers) + row["count"] / total))), row["count"]) for row in numbers]
+    # The lowest hashes, with ample room for chance, are taken before any text is moved.
+    limits = [(lang, quota, (2 * quota + 30) / count) for lang, quota, count in quotas]
+    limits = labelled.sparkSession.createDataFrame(limits, "lang string, quota int, part double")
+    low = labelled.select("text", "lang", order.alias("order")).join(F.broadcast(limits), "lang").where(F.col("order") / 2.0**64 + 0.5 <= F.col("part"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
+    return low.dropDuplicates(["lang", "order"]).withColumn("place", place).where("place <= quota").select("text", "lang", "order")
+
+
 def learned_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
-    """A model from (text, lang); the weights are learned on at most ``sample`` whole texts."""
+    """A model from (text, lang); the weights are learned on about ``sample`` whole texts."""
     labelled = labelled.where("text is not null and lang is not null")
     frequencies, n = document_frequencies(labelled)
     idf = np.log((1 + n) / (1 + frequencies)) + 1
-    chosen = labelled.orderBy(F.xxhash64("text", "lang")).limit(sample).select("text", "lang")
+    chosen = sampled_texts(labelled, sample)
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            rows = [(*_counted(text), own) for text, own in zip(part.column("text").to_pylist(), part.column("lang").to_pylist()) if _has_letter(text)]
-            kinds = (pa.list_(pa.int64()), pa.list_(pa.int64()), pa.string())
-            yield pa.RecordBatch.from_arrays([pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds)], names=["at", "counts", "lang"])
+            rows = [(*_counted(text), own, order) for text, own, order in zip(*(column.to_pylist() for column in part.columns)) if _has_letter(text)]
+            kinds = (pa.list_(pa.int64()), pa.list_(pa.int64()), pa.string(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds)], names=["at", "counts", "lang", "order"])
 
-    rows = chosen.mapInArrow(featured, "at array<long>, counts array<long>, lang string").toArrow()
+    rows = chosen.mapInArrow(featured, "at array<long>, counts array<long>, lang string, order long").toArrow().sort_by("order")
     texts = [(np.asarray(at.values), np.asarray(counts.values)) for at, counts in zip(rows.column("at"), rows.column("counts"))]
     return fitted_model(texts, rows.column("lang").to_pylist(), idf)
 
