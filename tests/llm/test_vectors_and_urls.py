@@ -27,6 +27,31 @@ def test_neighbours_against_brute_force(spark):
     assert vector_search.nearest_neighbours(vectors.limit(0), every=20).isEmpty()
 
 
+def test_small_tables_give_full_answers(spark):
+    for size in (12, 30):
+        points = np.random.default_rng(size).normal(size=(size, 8))
+        vectors = spark.createDataFrame([(k, p.tolist()) for k, p in enumerate(points)], "vec_id long, embedding array<double>")
+        found = vector_search.nearest_neighbours(vectors, every=5).groupBy("query_id").count().collect()
+        assert {r["count"] for r in found} == {min(20, size - 1)} and len(found) == -(-size // 5)
+
+
+def test_near_copies_do_not_crowd_out_others(spark):
+    random = np.random.default_rng(4)
+    points = random.normal(size=(3000, 32))
+    points[2000:] = points[7] + random.normal(size=(1000, 32)) * 0.05
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    vectors = spark.createDataFrame([(k, p.tolist()) for k, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in vector_search.nearest_neighbours(vectors, every=20).where("query_id < 2000").collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = 0
+    for query in range(0, 2000, 20):
+        scores = points @ points[query]
+        scores[query] = -np.inf
+        hits += len(found[query] & set(np.argsort(-scores)[:20].tolist()))
+    assert hits >= 0.9 * 20 * 100
+
+
 def test_address_rules_and_repeats(spark):
     urls = [
         "https://www.Example.com/en/x", "http://example.com/en/x?q", "http://shop.net/es/", "http://net/fr/1#a", "https://badnet/fr/1", None, "no address",

@@ -3,7 +3,8 @@
 Vectors are halved and each half is assigned to its nearest centroid, so a pair of
 centroids is a cell of the index. For a query, the pairs are visited in order of their
 summed product with it, best first, from a heap, until the cells seen hold a set share of
-all vectors. Every vector in them is then compared with the query exactly.
+all vectors, and never less than ``LEAST`` of them or one more than an answer holds. So
+small tables are compared in full. Every vector in them is then compared with the query exactly.
 
 The last sum visited says for any cell whether the query visits it. So the work is dealt
 out as blocks of queries against blocks of the index, and no list of pairs is made.
@@ -28,7 +29,9 @@ from unifold.session import scratch_path
 
 SAMPLE = 20_000
 CENTROIDS = 64
-SHARE = 0.5
+#: With half of the vectors, near-copies that make up a third of a table took recall below 0.9.
+SHARE = 0.65
+LEAST = 1_000
 INDEX_BLOCK, QUERY_BLOCK = 16_384, 256
 
 
@@ -107,13 +110,14 @@ def nearest_neighbours(vectors: DataFrame, every: int, key: str = "vec_id", vect
     #: Neighbouring cells share a block, and a cell larger than a block is dealt over several.
     block = (np.cumsum(counts) - counts) // INDEX_BLOCK
     spread = -(-counts // INDEX_BLOCK)
+    wanted = max(share * counts.sum(), LEAST, count + 1)
     places = spark.createDataFrame([(int(c), int(block[c]), int(spread[c])) for c in np.flatnonzero(counts)], "cell int, block long, spread long")
 
     def aimed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = _matrix(batch.column("vector"))
             first, second = points[:, :half] @ halves[0].T, points[:, half:] @ halves[1].T
-            least = [last_visited(a, b, counts.reshape(-1, width), share * counts.sum()) for a, b in zip(first, second)]
+            least = [last_visited(a, b, counts.reshape(-1, width), wanted) for a, b in zip(first, second)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(least, pa.float64())], names=["vector", "query", "least"])
 
     asked = usable.where(F.col("id") % every == 0).groupBy("vector").agg(F.min("id").alias("query"))
