@@ -52,6 +52,13 @@ def test_near_copies_do_not_crowd_out_others(spark):
     assert hits >= 0.9 * 20 * 100
 
 
+def test_pages_named_in_the_query_are_apart(spark):
+    urls = ["http://a.org/i?id=1&x=2", "http://a.org/i?id=2", "http://a.org/i?x=2&utm_source=m&id=1#top", "http://a.org/i?ref=b", "http://a.org/i", "http://a.org/i?reference=b"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r.page_id: r.verdict for r in url_filter.judged_urls(pages, ()).collect()}
+    assert [found[k] for k in range(6)] == ["allow", "allow", "block", "allow", "block", "allow"]
+
+
 def test_address_rules_and_repeats(spark):
     urls = [
         "https://www.Example.com/en/x", "http://example.com/en/x?q", "http://shop.net/es/", "http://net/fr/1#a", "https://badnet/fr/1", None, "no address",

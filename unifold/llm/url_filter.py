@@ -19,7 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LANES = 8
-_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
+#: Parameters that say where a visitor came from, not what the page shows.
+_TRACKING = r"^(?:utm_[^=]*|ref)(?:=|$)"
 
 
 class HostRule(NamedTuple):
@@ -40,8 +42,14 @@ def path_of(url: Column) -> Column:
 
 
 def canonical(url: Column) -> Column:
-    """Host without ``www.`` and path without a closing slash; scheme, query and fragment go."""
-    return F.concat(F.regexp_replace(host_of(url), r"^www\.", ""), F.regexp_replace(path_of(url), "/+$", ""))
+    """Host without ``www.``, path without a closing slash, and the query.
+
+    The query's parameters are sorted and lose those for tracking. Scheme and fragment go.
+    """
+    given = F.split(F.coalesce(F.regexp_extract(url, _PARTS, 3), F.lit("")), "&")
+    kept = F.array_join(F.array_sort(F.filter(given, lambda x: (x != "") & ~x.rlike(_TRACKING))), "&")
+    page = F.concat(F.regexp_replace(host_of(url), r"^www\.", ""), F.regexp_replace(path_of(url), "/+$", ""))
+    return F.concat(page, F.when(kept != "", F.concat(F.lit("?"), kept)).otherwise(""))
 
 
 def fitting_rule(host: Column, path: Column, rules: Sequence[HostRule]) -> Column:
