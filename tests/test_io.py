@@ -136,6 +136,27 @@ def test_documents_from_csv_files(spark, tmp_path):
     assert '"line":["4, impasse Bleue"],"city":"Brest"' in row.patient_json and '"valueBoolean":false' in row.patient_json
 
 
+def test_large_csv_feed_is_read_in_parts(spark, tmp_path):
+    from unifold.plans.ingest_jobs import read_csv_feeds
+
+    # made-up answers: one long file, one with a line break in a field, one with a line break in its header
+    bodies = {"long file": "ipp,opposition,date_recueil\n" + "".join(f'{k},"n""o,n",2024-01-01\n' for k in range(9000)),
+              "b[1]": '\ufeffdate_recueil,ipp,opposition,note\r\n,x,"",\r\n\r\n2024,y,"o\nui"\r\n', "c": '"no\nte",opposition,ipp,date_recueil\nn,oui,z,2023\n'}
+    (tmp_path / "feed=opposition_recherche").mkdir()
+    for name, body in bodies.items():
+        (tmp_path / "feed=opposition_recherche" / f"{name}.csv").write_bytes(body.encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        rows = read_csv_feeds(spark, str(tmp_path)).opposition
+        assert rows.rdd.getNumPartitions() > 4
+        found = {r.ipp: (r.opposition, r.date_recueil) for r in rows.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(found) == 9003 and found["8999"] == ('n"o,n', "2024-01-01")
+    assert (found["x"], found["y"], found["z"]) == ((None, None), ("o\nui", "2024"), ("oui", "2023"))
+
+
 def test_round_trip_check_reports_each_difference(spark, tmp_path):
     from unifold.plans.export_jobs import JSONL_DIR, PARQUET_DIR, roundtrip_issues
 

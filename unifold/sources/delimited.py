@@ -9,6 +9,9 @@ null, surrounding spaces kept, every value a string.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,42 @@ RECORD_PATTERN = rf"(?:{_FIELD}|[^,\r\n]++|(?=,))(?:,(?:{_FIELD}|[^,\r\n]*+))*+"
 FIELD_PATTERN = rf",({_FIELD}|[^,]*+)"
 
 
+# A line that ends inside a quoted field, or holds only blanks: Spark reads it right only
+# when it reads the file as a whole.
+_UNSPLITTABLE = r'^(?:(?:"(?:[^"]|"")*+"[^,]*+|[^",][^,]*+|),)*+"(?:[^"]|"")*+$|^[\x00-\x20]+$'
+
+
+def file_heads(spark: SparkSession, root: str) -> DataFrame:
+    """Per CSV file below ``root``: its path as ``drop_id``, ``feed``, the header line as ``body``, and ``multiline``.
+
+    ``multiline`` tells whether a quoted field holds a line break. Large files are read in parts.
+    """
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = spark.read.text(root).select(F.col("_metadata.file_path").alias("drop_id"), "feed", "value", place.alias("place"))
+    lines = lines.where("value <> ''").withColumn("open", F.col("value").rlike(_UNSPLITTABLE))
+    first = F.min_by(F.struct("value", "open"), "place")
+    heads = lines.groupBy("drop_id", "feed").agg(first.alias("first"), F.max("open").alias("multiline"))
+    return heads.select("drop_id", "feed", F.col("first.value").alias("body"), F.col("first.open").alias("open_header"), "multiline")
+
+
+def literal_path(uri: str) -> str:
+    """A file's path from its URI, with pattern characters taken as they are."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", unquote(uri))
+
+
+def header_text(spark: SparkSession, uri: str) -> str:
+    """The header of a file whose header holds line breaks, as CSV."""
+    fields = spark.read.csv(literal_path(uri), multiLine=True, escape='"').first()
+    return ",".join('"' + (field or "").replace('"', '""') + '"' for field in fields)
+
+
+def read_columns(spark: SparkSession, uris: list[str], places: dict[str, int], width: int, multiline: bool) -> DataFrame:
+    """The named columns, by place, of files that share a header of ``width`` fields."""
+    schema = ", ".join(f"c{k} string" for k in range(width))
+    rows = spark.read.csv([literal_path(uri) for uri in uris], schema=schema, header=True, multiLine=multiline, escape='"')
+    return rows.select(*(F.col(f"c{place}").alias(name) for name, place in places.items()))
+
+
 def read_delimited(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read a file or folder of CSV files into nullable string columns named by the header.
 
