@@ -266,3 +266,12 @@ def test_address_with_spaces_is_masked_after_long_text(spark):
     texts = ["we met them by the old river road and wrote to anna1990 @ stadtkrankenhaus.example.org today", "a photo @ example.org"]
     clean = {r.doc_id: r.text for r in personal_data.mask_personal_data(documents(spark, texts)).collect()}
     assert clean == {0: "we met them by the old river road and wrote to [email] today", 1: texts[1]}
+
+
+def test_tagger_learns_from_all_parts_of_long_texts(monkeypatch):
+    seen = []
+    monkeypatch.setattr(Tagger, "train", lambda self, windows, labels: seen.append((windows, labels)))
+    # made-up text: many numbers, and addresses only near its end
+    personal_data.trained_tagger([("7" + " word" * 12) * 40 + (" ann@example.org" + " word" * 12) * 40], made_up=0)
+    ((windows, labels),) = seen
+    assert len(windows) == personal_data.TRAINING and 0 < (labels == 1).any(1).sum() < len(windows)

@@ -31,7 +31,7 @@ from unifold.llm.tagger import Tagger, codes
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, MARGIN, SAMPLE, SURE = 64, 16, 500, 0.9
-WIDEST = 1024
+WIDEST, TRAINING = 1024, 20
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -154,15 +154,20 @@ def _made_up(random: np.random.Generator) -> tuple[str, str | None]:
 
 
 def trained_tagger(texts: list[str], made_up: int = 1500, seed: int = 4) -> Tagger:
-    """A tagger from whole texts, labelled by the patterns, and made-up spans set into them."""
+    """A tagger from texts, labelled by the patterns, and made-up spans set into them.
+
+    It learns from at most ``TRAINING`` times as many windows as there are texts, drawn at
+    random from all windows of all texts.
+    """
     random = np.random.default_rng(seed)
     windows, labels, around = [], [], []
-    for text in texts:
-        spans = pattern_spans(text)
-        for start in _windows(text)[:20]:
-            windows.append(_cut(text, start))
-            labels.append(_labels(spans, start))
-        around.append(text[:WINDOW])
+    spans = [pattern_spans(text) for text in texts]
+    places = [(row, start) for row, text in enumerate(texts) for start in _windows(text)]
+    drawn = np.random.default_rng(seed + 1).permutation(len(places))[: TRAINING * len(texts)]
+    for row, start in (places[k] for k in sorted(drawn)):
+        windows.append(_cut(texts[row], start))
+        labels.append(_labels(spans[row], start))
+    around += [text[:WINDOW] for text in texts]
     around = [re.sub("[0-9@+]", "", text) for text in around] or ["some words around it and then"]
     for _ in range(made_up):
         span, kind = _made_up(random)
