@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unifold.llm import language, mixing, near_duplicates, packing, personal_data, quality, shared_passages, token_files, url_filter, vector_search
+from unifold.llm import language, mixing, near_duplicates, packing, personal_data, quality, shared_passages, source_divergence, token_files, url_filter, vector_search
 from unifold.llm.tokens import default_tokenizer
 from unifold.session import scratch_path
 
@@ -81,3 +81,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document holds personal data."""
     return personal_data.personal_data(_table(spark, folder, "documents"))
+
+
+def source_divergence_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that mark each of them."""
+    return source_divergence.divergence_report(_table(spark, folder, "documents"))
