@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unifold.llm import language, mixing, near_duplicates, packing, personal_data, quality, shared_passages, source_divergence, token_files, url_filter, vector_search
-from unifold.llm.tokens import default_tokenizer
+from unifold.llm import language, mixing, near_duplicates, packing, personal_data, quality, shared_passages, source_divergence, token_alignment, token_files, url_filter, vector_search
+from unifold.llm.tokens import default_pieces, default_tokenizer
 from unifold.session import scratch_path
 
 HOST_RULES = (
@@ -86,3 +86,8 @@ def personal_data_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 def source_divergence_report(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language differ, and the terms that mark each of them."""
     return source_divergence.divergence_report(_table(spark, folder, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    return token_alignment.aligned_documents(_table(spark, folder, "documents"), default_tokenizer(), default_pieces())

@@ -34,6 +34,11 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def default_pieces() -> str:
+    """The sentencepiece model of 32,000 ids in the folder TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def shipped_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     """A tokenizer file's text for the executors, which need not see the file itself."""
     with open(path, encoding="utf-8") as file:
@@ -41,13 +46,17 @@ def shipped_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 
 
 class TextEncoder:
-    """Encodes whole text columns; results equal those of encoding each text alone."""
+    """Encodes whole text columns; results equal those of encoding each text alone.
 
-    def __init__(self, definition: str):
+    Without ``special_tokens``, their strings in a text are plain text.
+    """
+
+    def __init__(self, definition: str, special_tokens: bool = True):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = not special_tokens
         self._remembered: dict[str, bytes] = {}
         self._part = lru_cache(_REMEMBERED)(self._merged)
         self._apart = self._keeps_parts_apart()
@@ -55,6 +64,10 @@ class TextEncoder:
             written = self._tokenizer.pre_tokenizer.pre_tokenize_str
             self._written = {ord(sign): written(sign)[0][0] for sign in " \n" + "".join(map(chr, range(192, 256)))}
 
+    def token_bytes(self) -> np.ndarray:
+        """How many bytes of text each id stands for, in a byte-level vocabulary."""
+        return np.array([len(self._tokenizer.id_to_token(k)) for k in range(self._tokenizer.get_vocab_size())])
+
     def _keeps_parts_apart(self) -> bool:
         """Whether the tokenizer itself cuts plain words where ``_PARTS`` does."""
         splitter = self._tokenizer.pre_tokenizer
