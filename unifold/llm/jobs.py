@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unifold.llm import language, mixing, near_duplicates, packing, personal_data, quality, shared_passages, source_divergence, token_alignment, token_files, url_filter, vector_search
+from unifold.llm import language, language_model, mixing, near_duplicates, packing, personal_data, quality, shared_passages, source_divergence, token_alignment, token_files, url_filter, vector_search
 from unifold.llm.tokens import default_pieces, default_tokenizer
 from unifold.session import scratch_path
 
@@ -91,3 +91,9 @@ def source_divergence_report(spark: SparkSession, folder: str) -> DataFrame:
 def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two vocabularies line up in every document."""
     return token_alignment.aligned_documents(_table(spark, folder, "documents"), default_tokenizer(), default_pieces())
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is; a tenth of them is kept out of the learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return language_model.scored_documents(_table(spark, folder, "documents"), held_out)
