@@ -142,3 +142,8 @@ def test_json_arrays_are_whole_texts_with_literal_numbers(spark):
     texts = ['["a"] junk', '["a"],["b"]', '["a"]]', "[1.50, 1e3, -2]", '["a,[1,2]", \'b"c\']', "[1 2]", '["a",]', "[true,null]"]
     wanted = [None, None, None, ["1.50", "1e3", "-2"], ["a,[1,2]", 'b"c'], None, None, ["true", None]]
     assert apply(spark, texts, parse_json_array) == dict(zip(texts, wanted))
+
+
+def test_malformed_numbers_are_no_json(spark):
+    texts = ["[2001-05-03]", "[1.2.3]", "[1-2]", "[01]", "[1.]", "[-]", "[0]", "[-0.5e+10, 20]"]
+    assert apply(spark, texts, parse_json_array) == dict(zip(texts, [None] * 6 + [["0"], ["-0.5e+10", "20"]]))

@@ -147,3 +147,8 @@ def test_orphans_and_overlaps_are_consistent(spark, odd):
     patient_ids = {r.canonical_ipp for r in patient_jobs.cleaned_patients(spark, odd).collect()}
     assert all(cid is None or cid not in patient_ids for _, cid in orphans)
     assert read_table(spark, odd, "research_opposition").count() > 0
+
+
+def test_no_patients_count_as_zero(spark, odd, monkeypatch):
+    monkeypatch.setattr(patient_jobs, "read_table", lambda *args: read_table(*args).limit(0))
+    assert [row.patients for row in patient_jobs.count_patients(spark, odd).collect()] == [0]

@@ -66,7 +66,7 @@ def count_patients(spark: SparkSession, root: str) -> DataFrame:
     return clean.agg(
         (
             F.countDistinct("canonical_ipp")
-            + F.max(F.col("canonical_ipp").isNull().cast("long"))
+            + F.coalesce(F.max(F.col("canonical_ipp").isNull().cast("long")), F.lit(0))
         ).cast("long").alias("patients")
     )
 
@@ -275,7 +275,7 @@ SELECT canonical_ipp, validity_end_date,
        validity_end_date IS NULL OR validity_end_date >= DATE '{DEFAULT_AS_OF.isoformat()}' AS active FROM s"""
 
 COUNT_PATIENTS_SQL = f"""WITH {_clean_patients_cte()}
-SELECT count(DISTINCT canonical_ipp) + max(CASE WHEN canonical_ipp IS NULL THEN 1 ELSE 0 END) AS patients FROM c"""
+SELECT count(DISTINCT canonical_ipp) + coalesce(max(CASE WHEN canonical_ipp IS NULL THEN 1 ELSE 0 END), 0) AS patients FROM c"""
 
 DECEASED_ACTIVE_SQL = f"""WITH {survivors_cte()}
 SELECT canonical_ipp, deceased_date, validity_end_date FROM s
