@@ -154,6 +154,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id:
             if with_ids:
                 columns.append(pa.ListArray.from_arrays(np.append(first, len(ids)).astype(np.int32), pa.array(ids.astype(np.int32))))
             yield pa.RecordBatch.from_arrays(columns, names=names)
+        encoder(definition).forget()
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
     names = [field.split()[0] for field in schema.split(", ")]

@@ -238,8 +238,13 @@ def added_spans(texts: list[str], known: list[list[Span]], tagger: Tagger) -> li
 
 
 def corpus_tagger(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> Tagger:
-    """A tagger trained on at most ``sample`` of the texts that hold a digit or an at sign."""
-    rows = docs.select(docs[text].alias("text")).where(F.col("text").rlike("[0-9@]"))
+    """A tagger trained on at most ``sample`` of the texts that hold a digit or an at sign.
+
+    They are sought among ten times as many texts, those of the lowest hashes, however large the table.
+    """
+    part = 10 * sample / max(1, docs.count())
+    low = docs.select(docs[text].alias("text")).where(F.xxhash64("text") / 2.0**64 + 0.5 <= part)
+    rows = low.where(F.col("text").rlike("[0-9@]"))
     return trained_tagger([row["text"] for row in rows.orderBy(F.xxhash64("text")).limit(sample).collect()])
 
 

@@ -134,7 +134,9 @@ def ordered_rules(docs: DataFrame, rules: Sequence[Rule], text: str = "text", sa
 
     An empty sample keeps the given order.
     """
-    sample = docs.select(docs[text].alias("text")).sample(fraction, seed=11).limit(sample_rows).toArrow()
+    # The share shrinks as the table grows, so that the rows sampled stay few before the limit applies.
+    share = min(fraction, 2 * sample_rows / max(1, docs.count()))
+    sample = docs.select(docs[text].alias("text")).sample(share, seed=11).limit(sample_rows).toArrow()
     column = sample.column("text").combine_chunks() if sample.num_rows else pa.array([], pa.string())
     if isinstance(column, pa.ChunkedArray):
         column = pa.concat_arrays(column.chunks)

@@ -40,13 +40,13 @@ class WaveletMatrix:
     def of(cls, ids: np.ndarray) -> "WaveletMatrix":
         zeros, planes, counts = [], [], []
         for k in reversed(range(max(1, int(ids.max(initial=0)).bit_length()))):
-            bit = (ids >> k & 1).astype(bool)
+            bit = (ids & ids.dtype.type(1 << k)) != 0
             packed = np.packbits(bit, bitorder="little")
             packed = np.pad(packed, (0, -len(packed) % (_BLOCK_BITS // 8)))
             ones = np.bitwise_count(packed).reshape(-1, _BLOCK_BITS // 8).sum(1)
             planes.append(packed.tobytes())
             counts.append(np.concatenate([[0], np.cumsum(ones)]).astype("<u4").tobytes())
-            ids = np.concatenate([ids[~bit], ids[bit]])
+            ids = np.concatenate([np.compress(~bit, ids), np.compress(bit, ids)])
             zeros.append(len(bit) - int(bit.sum()))
         return cls(len(ids), zeros, planes, counts)
 
@@ -102,14 +102,14 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """All ids at once, from the lowest plane up."""
-        values = np.zeros(self.size, np.uint32)
+        values = np.zeros(self.size, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for k, (zeros, plane) in enumerate(zip(reversed(self.zeros), reversed(self._bits))):
-            bit = np.unpackbits(plane, count=self.size, bitorder="little").astype(bool)
+            bit = np.unpackbits(plane, count=self.size, bitorder="little").view(bool)
             above = np.empty_like(values)
-            above[~bit] = values[:zeros]
-            above[bit] = values[zeros:] | np.uint32(1 << k)
+            above[np.flatnonzero(~bit)] = values[:zeros]
+            above[np.flatnonzero(bit)] = values[zeros:] | values.dtype.type(1 << k)
             values = above
-        return values
+        return values.astype(np.uint32)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, shard_tokens: int = SHARD_TOKENS) -> None:
@@ -135,6 +135,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             if sum(len(x[1]) for x in held) >= shard_tokens:
                 yield packed()
                 shard, held = shard + 1, []
+        encoder(definition).forget()
         if held:
             yield packed()
 
