@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from unifold.operators.graph import connected_components
@@ -259,7 +259,12 @@ def people_from_evidence(records: DataFrame, labelled: DataFrame) -> DataFrame:
     blocks = blocks.withColumns({"id": F.lit(None).cast("string"), "labels": F.array().cast("array<struct<other:string,value:int>>")}).select(columns)
     nodes = reviewed.withColumn("n", F.lit(1).cast("long")).select(columns).join(parts.withColumnRenamed("node", "id"), "id").select(*columns, "component")
     nodes = nodes.unionByName(blocks.join(parts.withColumnRenamed("node", "kind"), "kind").select(*columns, "component"))
-    nodes.groupBy("component").applyInPandas(_grouped, "id string, kind string, person string").write.parquet(f"{path}/groups")
+    # Most parts are one node, which needs no search.
+    nodes.withColumn("nodes", F.count(F.lit(1)).over(Window.partitionBy("component"))).write.parquet(f"{path}/nodes")
+    nodes = spark.read.parquet(f"{path}/nodes")
+    searched = nodes.filter("nodes > 1").drop("nodes").groupBy("component").applyInPandas(_grouped, "id string, kind string, person string")
+    alone = nodes.filter("nodes = 1").select("id", "kind", F.concat("component", F.lit("/0")).alias("person"))
+    searched.unionByName(alone).write.parquet(f"{path}/groups")
     grouped = spark.read.parquet(f"{path}/groups")
 
     single = grouped.filter("id is not null").select("id", "person")
