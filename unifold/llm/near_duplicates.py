@@ -13,7 +13,7 @@ different groups, those outside the lowest one's group are compared with the oth
 only links leave a block, never the pairs that were looked at.
 
 Documents without words have no shingles and are linked with nothing. Rows with a null
-id take no part. Rows that repeat an id are one document.
+id take no part. Rows that repeat an id are each judged by their own text.
 """
 
 from __future__ import annotations
@@ -25,12 +25,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from unifold.llm.repeats import numbered_texts, stored
 from unifold.llm.scan import WORD_PATTERN, slices
 from unifold.llm.shingles import BANDS, KEPT_BITS, ROWS, band_hashes, low_bits, minima, set_digests, shingle_sets
 from unifold.operators.graph import connected_components
-from unifold.session import cut_lineage, scratch_path
+from unifold.session import cut_lineage
 
-_SIGNED = "doc long, n_shingles long, digest array<long>, bands array<long>, bits array<long>"
+_SIGNED = "id long, doc long, n_shingles long, digest array<long>, bands array<long>, bits array<long>"
 _ERROR = 0.14  # four standard deviations of an estimate at a similarity of 0.8
 _CHANCE = 0.5**KEPT_BITS
 _LANES = BANDS * ROWS // 64
@@ -42,15 +43,8 @@ def _lists(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds), pa.array(values.ravel()))
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` as a table in the shared folder; Spark knows its size when it plans joins."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def signatures(docs: DataFrame, words: int) -> DataFrame:
-    """Shingle count, set digest, band hashes and packed low bits of (doc, text)."""
+    """Shingle count, set digest, band hashes and packed low bits of (id, doc, text)."""
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", 1 << 20):
@@ -61,8 +55,8 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
             bands = np.zeros((len(sets), BANDS), np.int64)
             bits = np.zeros((len(sets), KEPT_BITS * BANDS * ROWS // 64), np.int64)
             bands[some], bits[some] = band_hashes(least), low_bits(least)
-            columns = [part.column("doc"), pa.array(sizes, pa.int64()), _lists(np.stack(set_digests(sets), axis=1)), _lists(bands), _lists(bits)]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc", "n_shingles", "digest", "bands", "bits"])
+            columns = [part.column("id"), part.column("doc"), pa.array(sizes, pa.int64()), _lists(np.stack(set_digests(sets), axis=1)), _lists(bands), _lists(bits)]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "doc", "n_shingles", "digest", "bands", "bits"])
 
     return docs.mapInArrow(signed, _SIGNED)
 
@@ -125,7 +119,7 @@ def _links_between_groups(members: DataFrame, sets: DataFrame, percent: int) ->
     Signatures are compared first. Only classes with a likely partner bring their full sets.
     """
     hopeful = _in_blocks(members, lambda *blocks: _with_partners(*blocks, percent), "band long, doc long")
-    members = members.join(_stored(hopeful, "likely-partners"), ["band", "doc"], "left_semi").join(sets, "doc")
+    members = members.join(stored(hopeful, "likely-partners"), ["band", "doc"], "left_semi").join(sets, "doc")
     return _in_blocks(members, lambda *blocks: _linked(*blocks, percent), "src long, dst long", "shingles")
 
 
@@ -173,22 +167,16 @@ def _linked(band: int, asking: pa.StructArray, holding: pa.StructArray, percent:
     return links
 
 
-def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) of every document.
-
-    ``component_id`` is the lowest id among the documents that links lead to, and that
-    document is the one kept. Documents are linked if the intersection of their sets of
-    ``words``-word shingles is at least ``percent`` hundredths of the union.
-    """
-    source = docs.select(docs[key].cast("long").alias("doc"), docs[text].alias("text")).where("doc is not null")
-    signed = _stored(signatures(source, words), "signatures")
+def _groups(source: DataFrame, words: int, percent: int) -> DataFrame:
+    """(id, doc, n_shingles, component) of (id, doc, text); ``component`` is the lowest doc of the group."""
+    signed = stored(signatures(source, words), "signatures")
     classes = signed.where("n_shingles > 0").groupBy("digest").agg(F.min(F.struct("doc", "n_shingles", "bands", "bits")).alias("first"))
-    classes = _stored(classes.select("digest", "first.*"), "classes")
+    classes = stored(classes.select("digest", "first.*"), "classes")
 
     entries = classes.select("doc", F.explode("bands").alias("band"))
     lowest = entries.groupBy("band").agg(F.min("doc").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    shared = _stored(entries.join(lowest, "band"), "shared-bands")
-    wanted = _stored(shared.select("doc").distinct(), "compared-documents")
+    shared = stored(entries.join(lowest, "band"), "shared-bands")
+    wanted = stored(shared.select("doc").distinct(), "compared-documents")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -196,7 +184,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
             yield pa.RecordBatch.from_arrays([part.column("doc"), pa.array(sets, pa.binary())], names=["doc", "shingles"])
 
     texts = source.where(F.col("text").rlike(WORD_PATTERN)).join(wanted, "doc", "left_semi").groupBy("doc").agg(F.min("text").alias("text"))
-    sets = _stored(texts.mapInArrow(full_sets, "doc long, shingles binary"), "shingle-sets")
+    sets = stored(texts.mapInArrow(full_sets, "doc long, shingles binary"), "shingle-sets")
     bits = classes.select("doc", "n_shingles", "bits")
     stars = shared.where("doc <> leader").select("leader", "doc").distinct()
     stars = stars.join(bits.alias("a"), F.col("a.doc") == F.col("leader")).join(bits.alias("b"), F.col("b.doc") == stars["doc"])
@@ -208,20 +196,38 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, ke
         found = df.join(groups.toDF(column, label), column, "left")
         return found.withColumn(label, F.coalesce(label, column))
 
-    members = _stored(labelled(labelled(shared, "doc", "own"), "leader", "main"), "band-members")
+    members = stored(labelled(labelled(shared, "doc", "own"), "leader", "main"), "band-members")
     apart = members.where("own <> main").select("band").distinct()
     members = members.join(apart, "band", "left_semi").join(classes.drop("digest"), "doc")
     more = cut_lineage(_links_between_groups(members, sets, percent))
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more)).select("node", "component")
 
-    alone = signed.where("n_shingles = 0").select("doc", "n_shingles", F.col("doc").alias("component_id"))
-    found = signed.where("n_shingles > 0").select("doc", "n_shingles", "digest").join(classes.select("digest", F.col("doc").alias("first")), "digest")
-    found = labelled(found, "first", "component_id").select("doc", "n_shingles", "component_id").unionByName(alone)
-    return found.select(F.col("doc").alias(key), "n_shingles", "component_id", (F.col("doc") == F.col("component_id")).alias("kept"))
+    alone = signed.where("n_shingles = 0").select("id", "doc", "n_shingles", F.col("doc").alias("component"))
+    found = signed.where("n_shingles > 0").select("id", "doc", "n_shingles", "digest").join(classes.select("digest", F.col("doc").alias("first")), "digest")
+    return labelled(found, "first", "component").select("id", "doc", "n_shingles", "component").unionByName(alone)
+
+
+def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(doc_id, n_shingles, component_id, kept) of every document.
+
+    ``component_id`` is the lowest id among the documents that links lead to, and that
+    document is the one kept. Documents are linked if the intersection of their sets of
+    ``words``-word shingles is at least ``percent`` hundredths of the union.
+    """
+    source = numbered_texts(docs, key, text).where("doc is not null").select("id", "doc", "text")
+    found = stored(_groups(source, words, percent).withColumnRenamed("component", "component_id"), "groups")
+    further = found.where("doc <> id").select("component_id").distinct()
+    if not further.isEmpty():
+        # The lowest number of such a group need not be that of its lowest id.
+        lowest = found.join(further, "component_id").groupBy("component_id").agg(F.min("id").alias("lowest"))
+        found = found.join(lowest, "component_id", "left").withColumn("component_id", F.coalesce("lowest", "component_id"))
+    return found.select(F.col("id").alias(key), "n_shingles", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
 
 
 def keep_one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The documents without the near-copies of a document with a lower id, with all columns."""
-    copies = _stored(near_duplicate_groups(docs, words, percent).where("not kept").select("doc_id").distinct(), "near-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered_texts(docs)
+    groups = _groups(rows.where("doc is not null").select("id", "doc", "text"), words, percent)
+    copies = stored(groups.where("doc <> component").select("doc").distinct(), "near-copies")
+    return rows.select("row", "doc").join(copies, "doc", "left_anti").select("row.*")

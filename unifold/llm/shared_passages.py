@@ -12,8 +12,9 @@ passages are parted alike wherever in a sentence they begin.
 A run starts at each sentence and takes as many as it needs to hold three sentences and
 twenty words, so short phrases that recur by chance stay. A passage that repeats in the
 middle of long sentences is found if it has 58 words, and mostly from 45 on; a few words
-at its edges may stay. Case is ignored. Null texts stay null. Rows with a null id stay as they are,
-and rows that repeat an id count as one document.
+at its edges may stay. Case is ignored. Null texts stay null. Rows with a null id stay as they are.
+Different texts with one id count as documents of their own, all but one after every other
+document. Rows that repeat both id and text count as one document.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from unifold.llm.repeats import numbered_texts
 from unifold.llm.scan import hashed_words, slices, span_hashes, utf8, word_bounds
 from unifold.session import scratch_path
 
@@ -97,7 +99,7 @@ def _run_table(docs: DataFrame) -> DataFrame:
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, text, n_sentences, n_removed) of every document, without the repeated passages."""
     path = scratch_path(docs.sparkSession, "sentence-runs")
-    source = docs.select(docs[key].cast("long").alias("doc"), docs[text].alias("text"))
+    source = numbered_texts(docs, key, text).select("id", "doc", "text")
     _run_table(source.where("doc is not null")).write.parquet(path)
     runs = docs.sparkSession.read.parquet(path)
     place = F.struct("doc", "sentence")
@@ -119,7 +121,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
                 texts[row] = np.concatenate(parts).tobytes().decode()
                 removed[row] = gone.sum()
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc"), pa.array(texts, pa.string()), pa.array(np.diff(found.rows)), pa.array(removed)],
+                [part.column("id"), pa.array(texts, pa.string()), pa.array(np.diff(found.rows)), pa.array(removed)],
                 names=[key, text, "n_sentences", "n_removed"],
             )
 
