@@ -82,6 +82,20 @@ def test_near_duplicates_with_repeated_ids_and_without_rows(spark):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).isEmpty()
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    # made-up texts: id 5 has an own text and a copy of the text of id 2, id 9 copies the own one
+    first, second = prose(40, 80), prose(41, 80)
+    rows = [(2, first), (5, first + " end"), (5, second), (9, second), (7, None), (7, prose(42, 50))]
+    for swapped in (False, True):
+        if swapped:
+            rows = [(doc, {first: second, first + " end": second, second: first}.get(text, text)) for doc, text in rows]
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        found = sorted((r.doc_id, r.component_id) for r in near_duplicates.near_duplicate_groups(docs).collect())
+        assert found == [(2, 2), (5, 2), (5, 5), (7, 7), (7, 7), (9, 5)]
+        kept = near_duplicates.keep_one_of_each_group(docs)
+        assert kept.schema == docs.schema and kept.count() == 4
+
+
 def test_leftover_classes_are_compared_within_a_band():
     from unifold.llm import shingles
 
@@ -113,6 +127,28 @@ def test_mix_meets_targets(spark):
     assert mixing.mix_sources(docs.limit(0)).isEmpty()
 
 
+def test_small_sources_meet_the_targets_of_a_plain_resharing(spark):
+    # made-up sources of 40 documents each, with a few long ones
+    random = np.random.default_rng(12)
+    rows = [(k, "w " * int(n), None, f"s{k % 8}", "own", k) for k, n in enumerate(random.lognormal(3.5, 1.0, 320))]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    sizes = {f"s{k}": sum(len(r[1]) // 2 for r in rows if r[3] == f"s{k}") for k in range(8)}
+    weights = {source: k % 3 + 1 for k, source in enumerate(sorted(sizes))}
+    targets, open_sources, left = {}, set(sizes), sum(sizes.values())
+    while open_sources:
+        level = left / sum(weights[s] for s in open_sources)
+        above = {s for s in open_sources if level * weights[s] > 3 * sizes[s]}
+        for s in above or open_sources:
+            targets[s] = 3 * sizes[s] if above else level * weights[s]
+        left -= sum(targets[s] for s in above)
+        open_sources = open_sources - above if above else set()
+    taken = dict.fromkeys(sizes, 0)
+    for r in mixing.mixed_copies(docs, ["source"]).collect():
+        assert abs(r.target - targets[r.document.source]) < 1e-6 * r.target
+        taken[r.document.source] += r.copies * r.size
+    assert all(abs(taken[s] - targets[s]) <= 0.05 * targets[s] for s in sizes)
+
+
 def test_words_are_encoded_as_in_their_text():
     encoder = TextEncoder(open(default_tokenizer(), encoding="utf-8").read())
     pieces = ["a", "Été", "the", "12", "²", ".", "#$", "\n", "\n\n", " ", "  ", "\t", "\r", "'s", "<|endoftext|>", "|", "漢", "\x85"]
@@ -197,6 +233,17 @@ def test_passages_inside_long_sentences_are_found_at_any_offset(spark):
         assert len(own) - len(found[k]) >= 80 - 2 * 18
 
 
+def test_passages_of_texts_that_share_an_id(spark):
+    # made-up texts: two under one id, the longer one with a passage of another document
+    passage = prose(60, 60, 5000) + "."
+    texts = [(1, f"{passage} Alpha."), (4, "Short."), (4, f"{prose(61, 90, 5000)}.\n{passage}\n{prose(62, 40, 5000)}"), (4, "Short."), (None, passage)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = [(r.doc_id, r.text) for r in shared_passages.remove_repeated_passages(docs).collect()]
+    rest = f"{prose(61, 90, 5000)}.\n{prose(62, 40, 5000)}"
+    assert sorted(found, key=str) == sorted([texts[0], texts[1], (4, rest), texts[3], texts[4]], key=str)
+    assert shared_passages.remove_repeated_passages(docs.limit(0)).isEmpty()
+
+
 def test_languages_are_learned(spark):
     # made-up words of two invented languages
     rows = [(k, " ".join(np.random.default_rng(k).choice(["tho", "wha", "ing"] if k % 2 else ["zei", "ung", "sch"], 30)), "aa" if k % 2 else "bb") for k in range(80)]

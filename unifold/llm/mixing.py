@@ -2,12 +2,14 @@
 
 Every source has a target number of words. Its documents are expected in the mix
 ``target / words`` times each. The expected copies are summed up along the source,
-one random offset is added, and a document is taken once for every whole number that
-the running sum passes at it. Documents lie along the sum in order of size, so a
-source's taken words come close to its target.
+one offset is added, and a document is taken once for every whole number that the
+running sum passes at it. Documents lie along the sum in the order of a hash, or in one
+that takes them from there in equal strides. Of ``OFFSETS`` evenly spread offsets with a
+random start in each of these orders, each source gets the one whose words come closest
+to its target, which matters to sources with few documents.
 
 The running sum is worked out in two steps: the documents of a source are spread over
-cells by size and a hash, the cells are counted, and ranks are then counted within
+cells by that hash, the cells are counted, and ranks are then counted within
 cells. A source that holds most of the corpus is thus shared out over many tasks.
 
 Null texts count as empty. Documents without a source form a source of their own,
@@ -25,6 +27,9 @@ from unifold.llm.scan import WORD_PATTERN
 from unifold.session import cut_lineage
 
 _STEPS = 1 << 20
+OFFSETS = 8
+#: Primes, so that a stride meets every document once.
+STRIDES = (1, 101, 211, 307, 401, 503, 601, 701)
 
 
 def word_count(text: Column) -> Column:
@@ -65,23 +70,29 @@ def mixed_copies(docs: DataFrame, carried: Sequence[str], weights: Sequence[int]
         F.when(F.col("source").isNull(), "1").otherwise(F.concat(F.lit("0"), F.col("source"))).alias("source_key"),
         word_count(F.col("text")).alias("size"),
         tie.alias("tie"),
-    ).withColumns({"step": F.floor(4 * F.log2(F.col("size") + 1)).cast("int"), "cell": F.pmod("tie", F.lit(cells)).cast("int")})
-    place = ["source_key", "step", "cell"]
-    counted = cut_lineage(rows.groupBy(*place).agg(F.count("*").alias("n"), F.sum("size").alias("words")))
+    ).withColumn("cell", F.pmod("tie", F.lit(cells)).cast("int"))
+    place = ["source_key", "cell"]
+    sizes = cut_lineage(rows.drop("document"))
+    counted = cut_lineage(sizes.groupBy(*place).agg(F.count("*").alias("n"), F.sum("size").alias("words")))
     targets = source_targets(counted.groupBy("source_key").agg(F.sum("words").alias("source_size")), weights, most)
-    earlier = Window.partitionBy("source_key").orderBy("step", "cell").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counted.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).join(targets, "source_key")
-    offset = F.pmod(F.xxhash64("source_key", F.lit(seed)), F.lit(_STEPS)) / F.lit(_STEPS)
+    earlier = Window.partitionBy("source_key").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counted.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    starts = starts.withColumn("documents", F.sum("n").over(Window.partitionBy("source_key"))).drop("n", "words").join(targets, "source_key")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    rank = F.col("before") + F.row_number().over(Window.partitionBy(*place).orderBy("size", "tie"))
-    return (
-        rows.join(starts.drop("n", "words"), place)
-        .withColumn("rank", rank)
-        .select(
-            "document", "size", "source_size", "target",
-            F.least(F.lit(most), F.floor(offset + rate * F.col("rank")) - F.floor(offset + rate * (F.col("rank") - 1))).cast("long").alias("copies"),
-        )
-    )
+    rank = F.col("before") + F.row_number().over(Window.partitionBy(*place).orderBy("tie", "size"))
+
+    position = F.pmod((F.col("rank") - 1) * F.col("stride"), F.col("documents"))
+    passed = F.floor(F.col("offset") + rate * (position + 1)) - F.floor(F.col("offset") + rate * position)
+    copies = F.least(F.lit(most), passed).cast("long")
+
+    first = F.pmod(F.xxhash64("source_key", F.lit(seed)), F.lit(_STEPS)) / F.lit(_STEPS * OFFSETS)
+    choices = F.array(*(F.struct(F.lit(stride).alias("stride"), F.lit(k / OFFSETS).alias("offset")) for stride in STRIDES for k in range(OFFSETS)))
+    tried = sizes.join(starts, place).withColumn("rank", rank).select("*", F.inline(choices)).withColumn("offset", first + F.col("offset"))
+    taken = tried.groupBy("source_key", "target", "stride", "offset").agg(F.sum(copies * F.col("size")).alias("words"))
+    miss = F.struct(F.abs(F.col("words") - F.col("target")), "stride", "offset")
+    closest = cut_lineage(taken.groupBy("source_key").agg(F.min(miss).alias("best")).select("source_key", "best.stride", "best.offset"))
+    placed = rows.join(starts.join(closest, "source_key"), place).withColumn("rank", rank)
+    return placed.select("document", "size", "source_size", "target", copies.alias("copies"))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), most: int = 3) -> DataFrame:
