@@ -35,6 +35,20 @@ def test_small_tables_give_full_answers(spark):
         assert {r["count"] for r in found} == {min(20, size - 1)} and len(found) == -(-size // 5)
 
 
+def test_repeated_ids_are_listed_once(spark):
+    points = np.random.default_rng(2).normal(size=(40, 8))
+    rows = [(k, p.tolist()) for k, p in enumerate(points)]
+    again = rows[:30] + [(3, (points[3] + 1).tolist())]
+    vectors = spark.createDataFrame(rows + again, "vec_id long, embedding array<double>")
+    points[3] = min(points[3].tolist(), (points[3] + 1).tolist())
+    found = {}
+    for r in sorted(vector_search.nearest_neighbours(vectors, every=20).collect()):
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    for query in (0, 20):
+        scores = points @ points[query]
+        assert found[query] == [k for k in np.argsort(-scores).tolist() if k != query][:20]
+
+
 def test_near_copies_do_not_crowd_out_others(spark):
     random = np.random.default_rng(4)
     points = random.normal(size=(3000, 32))

@@ -12,7 +12,8 @@ out as blocks of queries against blocks of the index, and no list of pairs is ma
 The centroids are learned on at most ``SAMPLE`` vectors; all vectors are indexed. Equal
 vectors are indexed once, with as many of their ids as an answer can hold. Vectors that
 are null or zero, hold a null or a non-finite number, or have another dimension than
-most, take no part. So do rows with a null id.
+most, take no part. So do rows with a null id. Of rows that repeat an id, the one with the
+least vector counts, so an answer lists each id once.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from unifold.llm.repeats import stored
 from unifold.session import scratch_path
 
 SAMPLE = 20_000
@@ -32,7 +34,8 @@ CENTROIDS = 64
 #: With half of the vectors, near-copies that make up a third of a table took recall below 0.9.
 SHARE = 0.65
 LEAST = 1_000
-INDEX_BLOCK, QUERY_BLOCK = 16_384, 256
+#: Large groups of queries keep copies of index blocks few; they are compared in slices.
+INDEX_BLOCK, QUERY_BLOCK, QUERY_SLICE = 16_384, 4_096, 256
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -76,7 +79,19 @@ def _usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = rows.where(F.coalesce(finite, F.lit(False)) & F.exists("vector", lambda x: x != 0))
     common = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    return rows.where(F.size("vector") == (common["size"] if common else 0))
+    rows = rows.where(F.size("vector") == (common["size"] if common else 0))
+    repeated = stored(rows.groupBy("id").count().where("count > 1").select("id"), "repeated-vector-ids")
+    once = rows.join(repeated, "id", "left_semi").groupBy("id").agg(F.min("vector").alias("vector"))
+    return rows.join(repeated, "id", "left_anti").unionByName(once)
+
+
+def _sampled(usable: DataFrame) -> pa.Table:
+    """At most ``SAMPLE`` distinct vectors, those with the lowest hashes."""
+    rows = usable.select("vector", F.xxhash64("vector").alias("order"))
+    distinct = rows.agg(F.approx_count_distinct("order")).first()[0]
+    # What passes this limit is a little more than the sample, however large the table is.
+    low = rows.where(F.col("order") / 2.0**64 + 0.5 <= 1.3 * SAMPLE / max(1, distinct))
+    return low.dropDuplicates(["order"]).orderBy("order").limit(SAMPLE).select("vector").toArrow()
 
 
 def nearest_neighbours(vectors: DataFrame, every: int, key: str = "vec_id", vector: str = "embedding", count: int = 20, share: float = SHARE) -> DataFrame:
@@ -86,7 +101,7 @@ def nearest_neighbours(vectors: DataFrame, every: int, key: str = "vec_id", vect
     order = Window.partitionBy("vector").orderBy("id")
     grouped = usable.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count + 1)
     grouped = grouped.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids"))
-    sampled = grouped.select("vector", F.xxhash64("vector").alias("order")).orderBy("order").limit(SAMPLE).select("vector").toArrow()
+    sampled = _sampled(usable)
     if not sampled.num_rows:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     sample = _matrix(pa.concat_arrays(sampled.column("vector").chunks))
@@ -134,7 +149,8 @@ def nearest_neighbours(vectors: DataFrame, every: int, key: str = "vec_id", vect
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for asked, held in zip(batch.column("queries"), batch.column("entries")):
-                yield _best(asked.values, held.values, halves, half, count + 1)
+                for first in range(0, len(asked.values), QUERY_SLICE):
+                    yield _best(asked.values.slice(first, QUERY_SLICE), held.values, halves, half, count + 1)
 
     near = blocks.join(queries, "group").repartition("block", "group").select("queries", "entries").mapInArrow(compared, "query long, vec_id long, score double")
     best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
