@@ -161,12 +161,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id:
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
-def packed(pieces: DataFrame, capacity: int = 1024, cells: int = 256) -> DataFrame:
-    """``pieces`` with sequence_id and offset. ``pieces`` is read three times, so store it first.
+def packed(pieces: DataFrame, capacity: int = 1024, cell_pieces: int = 10_000) -> DataFrame:
+    """``pieces`` with sequence_id and offset. ``pieces`` is read four times, so store it first.
 
     Ranks among pieces of one length are counted in cells by a hash of the document, so a
-    length that most pieces share is spread over many tasks.
+    length that most pieces share is spread over many tasks. There is a cell for every
+    ``cell_pieces`` pieces, and 256 at least.
     """
+    cells = max(256, pieces.count() // cell_pieces)
     keyed = pieces.withColumn("cell", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(cells)).cast("int"))
     counted = cut_lineage(keyed.groupBy("length", "cell").agg(F.count("*").alias("n")))
     counts = {row["length"]: row["n"] for row in counted.groupBy("length").agg(F.sum("n").alias("n")).collect()}
