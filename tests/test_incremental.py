@@ -3,12 +3,15 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from unifold.plans.history_jobs import document_history, month_starts, upsert_run
+from unifold.plans.incremental import latest_version
 from unifold.plans.opposition_jobs import current_opposition
 from unifold.plans.patients import consolidate
 from unifold.sources.tables import FEED_TABLES, OPPOSITION, REGISTRY, ntz_literal, read_feeds, read_table
+from unifold.streaming import jobs
 from unifold.streaming.jobs import document_stream, opposition_status_stream
 from unifold.streaming.sources import table_stream
 from unifold.streaming.tables import current_table
@@ -144,3 +147,13 @@ def test_changes_between_loads_match_two_rebuilds(spark, odd):
             want.add((key, "changed", old[key], new[key]))
     got = {((r.canonical_ipp or ""), r.change_kind, r.old_json, r.new_json) for r in changed_documents(feeds, t0, t1).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("query, table", [("opposition_daily_counts", "daily")])
+def test_small_files_share_a_batch(spark, odd, monkeypatch, query, table):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    for name in FEED_TABLES:
+        read_table(spark, odd, name).repartition(3).write.parquet(f"{landing}/{name}.parquet")
+    monkeypatch.setattr(jobs, "scratch_path", lambda _spark, name: f"{landing}/work/{name}")
+    assert getattr(jobs, query)(spark, landing).count() > 0
+    assert latest_version(spark, f"{landing}/work/{table}") == 0

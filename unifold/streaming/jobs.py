@@ -17,7 +17,7 @@ from unifold.functions.codes import recode_opposition
 from unifold.functions.dates import parse_mixed_date
 from unifold.session import cut_lineage, scratch_path
 from unifold.sources.tables import CSV_DROPS, FEED_TABLES, OPPOSITION, REGISTRY, Feeds, read_table
-from unifold.streaming.sources import run_to_completion, table_stream
+from unifold.streaming.sources import BATCH_BYTES, run_to_completion, table_stream
 from unifold.streaming.tables import current_table, previous_version, upsert_batch
 
 
@@ -34,7 +34,7 @@ def feed_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the received CSV files into the raw feed tables; a restart adds nothing twice."""
     table_root, checkpoint = scratch_path(spark, "raw_stream"), scratch_path(spark, "raw_stream_ckpt")
     for _ in range(2):
-        ingest_file_stream(table_stream(spark, root, CSV_DROPS, max_files=1), table_root, checkpoint)
+        ingest_file_stream(table_stream(spark, root, CSV_DROPS, max_bytes=BATCH_BYTES), table_root, checkpoint)
     return read_raw_records(spark, table_root)
 
 
@@ -105,7 +105,7 @@ def daily_answer_counts_stream(answers: DataFrame, table_root: str, checkpoint:
 def opposition_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     """Daily answer counts maintained by a stream, answers more than 30 days late dropped."""
     table_root, checkpoint = scratch_path(spark, "daily"), scratch_path(spark, "daily_ckpt")
-    daily_answer_counts_stream(table_stream(spark, root, OPPOSITION, max_files=1), table_root, checkpoint)
+    daily_answer_counts_stream(table_stream(spark, root, OPPOSITION, max_bytes=BATCH_BYTES), table_root, checkpoint)
     return current_table(spark, table_root)
 
 
