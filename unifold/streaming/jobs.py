@@ -75,7 +75,7 @@ def stream_opposition_status(spark: SparkSession, root: str) -> DataFrame:
     """Opt-out status maintained by a stream over the answers, the registry as a static lookup."""
     table_root, checkpoint = scratch_path(spark, "status"), scratch_path(spark, "status_ckpt")
     xwalk = crosswalk(read_table(spark, root, REGISTRY))
-    opposition_status_stream(table_stream(spark, root, OPPOSITION, max_files=1), xwalk, table_root, checkpoint)
+    opposition_status_stream(table_stream(spark, root, OPPOSITION, max_bytes=BATCH_BYTES), xwalk, table_root, checkpoint)
     return current_table(spark, table_root)
 
 
