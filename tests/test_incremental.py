@@ -149,7 +149,7 @@ def test_changes_between_loads_match_two_rebuilds(spark, odd):
     assert got == want
 
 
-@pytest.mark.parametrize("query, table", [("opposition_daily_counts", "daily"), ("stream_opposition_status", "status")])
+@pytest.mark.parametrize("query, table", [("opposition_daily_counts", "daily"), ("stream_opposition_status", "status"), ("stream_consolidate_patients", "stream_docs")])
 def test_small_files_share_a_batch(spark, odd, monkeypatch, query, table):
     landing = tempfile.mkdtemp(prefix="landing-")
     for name in FEED_TABLES:

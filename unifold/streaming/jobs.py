@@ -185,6 +185,6 @@ def stream_consolidate_patients(spark: SparkSession, root: str, settings: Docume
     """Patient documents maintained by a stream over the four feeds."""
     raw_root, docs_root = scratch_path(spark, "stream_raw"), scratch_path(spark, "stream_docs")
     checkpoint = scratch_path(spark, "stream_docs_ckpt")
-    streams = {name: table_stream(spark, root, name, max_files=1) for name in FEED_TABLES}
+    streams = {name: table_stream(spark, root, name, max_bytes=BATCH_BYTES) for name in FEED_TABLES}
     document_stream(spark, streams, raw_root, docs_root, checkpoint, settings)
     return current_table(spark, docs_root)
