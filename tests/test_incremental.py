@@ -157,3 +157,8 @@ def test_small_files_share_a_batch(spark, odd, monkeypatch, query, table):
     monkeypatch.setattr(jobs, "scratch_path", lambda _spark, name: f"{landing}/work/{name}")
     assert getattr(jobs, query)(spark, landing).count() > 0
     assert latest_version(spark, f"{landing}/work/{table}") == 0
+
+
+def test_history_sends_no_snapshot_copies_to_every_task(spark, odd):
+    history = document_history(read_feeds(spark, odd), dt.date(2024, 3, 1), dt.date(2024, 7, 1))
+    assert "BroadcastHashJoin" not in history._jdf.queryExecution().toString()
