@@ -62,3 +62,12 @@ def test_probabilities_of_all_outcomes_add_up_to_one():
     whole, at = language_model.places(pa.array([row.tobytes() for row in ends]))
     logs = model.log_probabilities(whole, at).reshape(n, 8)[:, -1]
     assert math.isclose((10**logs).sum(), 1, rel_tol=1e-4)
+
+
+def test_all_rounds_together_learn_from_every_place():
+    random = np.random.default_rng(1)
+    for size in (1, 7, 3 * language_model.LEAST):
+        at = np.arange(size) + 5
+        rounds = [language_model.places_of_round(at, step, random) for step in range(language_model.ROUNDS)]
+        assert set(np.concatenate(rounds)) == set(at)
+        assert all(len(taken) >= language_model.LEAST for taken in rounds)

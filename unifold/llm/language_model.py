@@ -6,9 +6,8 @@ with noise-contrastive estimation. Its outcomes are the most frequent words, the
 and one class for all other words of the same ending; within a class a word has the share of its
 count. Batched matrix products give every outcome's score, so probabilities are normalised.
 
-Word counts cover all texts to learn from. Every task trains on its own texts, on a fixed share
-of the places in each, and the tasks' models are averaged after each of a few rounds. What is
-learned from therefore grows with the corpus.
+Word counts cover all texts to learn from. Every task trains on every place of its own texts, and
+the tasks' models are averaged after each of a few rounds, which share the places among them.
 
 Words are runs of characters other than ASCII white space, A-Z lower-cased and told apart by
 64-bit hashes; each text ends with one more token. Null and empty texts hold that token alone.
@@ -34,8 +33,8 @@ from unifold.session import scratch_path
 
 WORDS, ENDINGS, COMMON = 256, 128, 1 << 17
 CONTEXT, WIDTH, NOISE, BATCH = 5, 32, 64, 2048
-#: Of all places one in SHARE is learned from, over ROUNDS rounds; LEAST in each slice, with repeats where it has fewer.
-ROUNDS, SHARE, LEAST = 2, 4, 1 << 15
+#: Each of ROUNDS rounds takes its part of the places of a slice, and some again where these are fewer than LEAST.
+ROUNDS, LEAST = 2, 1 << 15
 SMOOTHING = 0.1
 END = np.uint64(0)
 _PREPARED = "row long, doc_id long, held_out boolean, n_tokens long, n_known long, known_log double, class_log double, outcomes binary, rare array<long>, n_rare_class long"
@@ -171,6 +170,12 @@ def places(coded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole, np.arange(sizes.sum()) + np.repeat(np.arange(1, len(texts) + 1) * CONTEXT, sizes)
 
 
+def places_of_round(at: np.ndarray, step: int, random: np.random.Generator) -> np.ndarray:
+    """The places to learn from in one round, in random order; all rounds together take every place."""
+    own = at[step::ROUNDS]
+    return np.append(random.permutation(own), np.resize(random.permutation(at), max(0, LEAST - len(own))))
+
+
 def around(whole: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The outcome at each place and the ``CONTEXT`` outcomes before it, nearest first."""
     return whole[at].astype(np.int64), whole[at[:, None] - np.arange(1, CONTEXT + 1)].astype(np.int64)
@@ -284,8 +289,7 @@ def trained(texts: DataFrame, words: Vocabulary) -> BilinearModel:
             own, random, seen = shipped.value, np.random.default_rng((step, TaskContext.get().partitionId())), 0
             for part in _coded_slices(batches):
                 whole, at = places(part.column("outcomes"))
-                n = max(len(at) // (SHARE * ROUNDS), LEAST)
-                chosen = np.concatenate([random.permutation(at) for _ in range(-(-n // len(at)))])[:n]
+                chosen = places_of_round(at, step, random)
                 for k in range(0, len(chosen), BATCH):
                     own.learn(*around(whole, chosen[k : k + BATCH]), random)
                 seen += len(at)
