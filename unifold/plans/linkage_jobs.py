@@ -12,6 +12,7 @@ from unifold.operators.similarity import jaccard, similar_pairs, trigram_set
 from unifold.plans.patient_jobs import DUPLICATE_CANDIDATES_SQL, duplicate_candidates_from
 from unifold.plans.patients import clean_patients, survivor_records
 from unifold.plans.reviews import canonical_decisions, current_decisions, ordered_pair
+from unifold.session import stored
 from unifold.sources.tables import PATIENTS, REGISTRY, REVIEWS, read_table
 from unifold.functions import reference_sql as _r
 
@@ -177,6 +178,7 @@ def train_match_model(training: DataFrame, label_col: str = "label"):
 
 def _training_set(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     surv, xwalk = _survivors_and_xwalk(spark, root)
+    surv = stored(surv, "survivors")
     labels = labelled_pairs(spark, root, xwalk)
     training = comparison_features(labels, surv).withColumn("label", F.col("is_match").cast("double"))
     return training, surv
