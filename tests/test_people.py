@@ -114,5 +114,5 @@ def test_model_beats_the_rule_on_held_out_reviews(spark, data_root):
 
 def test_match_model_trains_on_a_stored_table(spark, small):
     training, survivors = linkage_jobs._training_set(spark, small)
-    for table in (survivors,):
+    for table in (training, survivors):
         assert table.inputFiles() and not any("patient_records" in file for file in table.inputFiles())

@@ -181,7 +181,7 @@ def _training_set(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
     surv = stored(surv, "survivors")
     labels = labelled_pairs(spark, root, xwalk)
     training = comparison_features(labels, surv).withColumn("label", F.col("is_match").cast("double"))
-    return training, surv
+    return stored(training, "training-pairs"), surv
 
 
 def match_model_training(spark: SparkSession, root: str) -> DataFrame:
