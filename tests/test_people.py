@@ -116,3 +116,8 @@ def test_match_model_trains_on_a_stored_table(spark, small):
     training, survivors = linkage_jobs._training_set(spark, small)
     for table in (training, survivors):
         assert table.inputFiles() and not any("patient_records" in file for file in table.inputFiles())
+
+
+def test_people_are_cleaned_once(spark, small):
+    records = people_jobs.read_people(spark, small).records
+    assert records.inputFiles() and not any("_records" in file for file in records.inputFiles())

@@ -22,7 +22,7 @@ from unifold.plans.linkage_jobs import CONCLUSIVE, comparison_features, train_ma
 from unifold.plans.patient_jobs import duplicate_candidates_from
 from unifold.plans.patients import clean_patients, survivor_records
 from unifold.plans.reviews import canonical_decisions, current_decisions
-from unifold.session import scratch_path
+from unifold.session import scratch_path, stored
 from unifold.sources.tables import PATIENTS, REGISTRY, REVIEWS, ntz_literal, read_table
 
 HARD_RECORDS, HARD_REVIEWS = "linkage_records", "linkage_reviews"
@@ -44,10 +44,11 @@ class People:
 
 
 def read_people(spark: SparkSession, root: str) -> People:
-    xwalk = crosswalk(read_table(spark, root, REGISTRY))
+    xwalk = stored(crosswalk(read_table(spark, root, REGISTRY)), "crosswalk")
     records = read_table(spark, root, PATIENTS).unionByName(read_table(spark, root, HARD_RECORDS))
     reviews = read_table(spark, root, REVIEWS).unionByName(read_table(spark, root, HARD_REVIEWS))
-    return People(survivor_records(clean_patients(records, xwalk)).filter("canonical_ipp is not null"), reviews, xwalk)
+    survivors = survivor_records(clean_patients(records, xwalk)).filter("canonical_ipp is not null")
+    return People(stored(survivors, "people"), reviews, xwalk)
 
 
 # --------------------------------------------------------------------------- weights without decisions
@@ -147,7 +148,8 @@ def match_model_evaluation(spark: SparkSession, root: str, split_at: dt.datetime
     held_out = spark.read.parquet(path)
     both = ["canonical_a", "canonical_b"]
     earlier = people.labelled(people.reviews.filter(~late)).join(held_out.select(both), both, "left_anti")
-    training = comparison_features(earlier.drop("reviewed_at"), people.records).withColumn("label", F.col("is_match").cast("double"))
+    compared = comparison_features(earlier.drop("reviewed_at"), people.records)
+    training = stored(compared.withColumn("label", F.col("is_match").cast("double")), "training-pairs")
 
     reviewed = held_out.select(F.explode(F.array(*both)).alias("canonical_ipp")).distinct()
     by_rule = duplicate_candidates_from(people.records.join(reviewed, "canonical_ipp", "left_semi")).select(*both, F.lit(True).alias("rule"))
@@ -278,7 +280,7 @@ def people_from_evidence(records: DataFrame, labelled: DataFrame) -> DataFrame:
 def identity_cluster_splits(spark: SparkSession, root: str) -> DataFrame:
     """Ids grouped into people by the evidence for and against each pair."""
     people = read_people(spark, root)
-    return people_from_evidence(people.records, people.labelled())
+    return people_from_evidence(people.records, stored(people.labelled(), "labelled-pairs"))
 
 
 # --------------------------------------------------------------------------- neighbours in sorted order
