@@ -6,7 +6,9 @@ from collections import defaultdict
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
+from unifold.operators import periods
 from unifold.operators.neighbours import neighbours
 from unifold.plans import linkage_jobs, people_jobs
 from unifold.plans.people_jobs import FIELDS, agreement_levels, expected_weights, people_from_evidence
@@ -121,3 +123,18 @@ def test_match_model_trains_on_a_stored_table(spark, small):
 def test_people_are_cleaned_once(spark, small):
     records = people_jobs.read_people(spark, small).records
     assert records.inputFiles() and not any("_records" in file for file in records.inputFiles())
+
+
+def test_few_and_many_entries_give_the_same_address(spark, monkeypatch):
+    days = spark.sql("select string(id % 3) as who, date_add(date'2020-01-01', int(id * 5)) as day from range(60)")
+    entries = spark.sql("""select string(id % 2) as who, string(id % 4) as line, id,
+      if(id % 7 = 0, null, date_add(date'2020-01-01', int(id * 11 % 200))) as since,
+      if(id % 5 = 0, null, date_add(date'2020-01-01', int(id * 17 % 300))) as until from range(40)""")
+
+    def found(paired):
+        monkeypatch.setattr(periods, "PAIRED", paired)
+        rows = periods.in_force(days, entries, "who", "day", "since", "until", ["line"], F.struct("id")).collect()
+        return sorted((row.who, row.day, row.value and row.value.id) for row in rows)
+
+    few = found(100)
+    assert len(few) == 60 and few == found(0)

@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from unifold.session import stored
+
+#: Keys with at most so many entries compare each day with all of them.
+PAIRED = 100
+
 #: The calendar from year 1 to 9999 has fewer than 2 ** DOUBLINGS days.
 DOUBLINGS = 22
 
@@ -39,16 +44,22 @@ def in_force(days: DataFrame, entries: DataFrame, key: str, day: str, start: str
     An entry is in force from ``start`` to ``end``, both days included; a missing bound is open.
     The latest start wins, a missing one counting as the earliest; then the lowest ``tie_break``.
 
-    Days and entries of a key are never paired. Each period is cut into a few spans of 1, 2, 4 ...
-    days, and of each span only the winning entry is kept, already before the shuffle. A day then
-    looks at the 23 spans around it, so a key with a million entries is no hot spot.
+    A day is compared with the entries of its key where these are few, as nearly always. Elsewhere
+    each period is cut into a few spans of 1, 2, 4 ... days, and of each span only the winning entry
+    is kept, already before the shuffle. A day then looks at the 23 spans around it, so a key with a
+    million entries is no hot spot.
     """
     wanted = days.select(key, day).distinct()
     late = -F.coalesce(_day(F.col(start)), F.lit(-1))
     order = F.struct(late.alias("late"), *tie_break, value.alias("value"))
     first, last = F.coalesce(_day(F.col(start)), F.lit(0)), F.coalesce(_day(F.col(end)), F.lit(2**DOUBLINGS - 1))
-    spans = entries.select(key, order.alias("entry"), F.explode(_spans_of_period(first, last)).alias("span"))
+    entries = stored(entries.select(key, order.alias("entry"), first.alias("first"), last.alias("last")), "dated-entries")
+    crowded = entries.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > PAIRED).select(key)
+    paired = wanted.join(entries.join(crowded, key, "left_anti"), key).filter(_day(F.col(day)).between(F.col("first"), F.col("last")))
+
+    spans = entries.join(crowded, key, "left_semi").select(key, "entry", F.explode(_spans_of_period(F.col("first"), F.col("last"))).alias("span"))
     winners = spans.groupBy(key, "span").agg(F.min("entry").alias("entry"))
-    around = wanted.select(key, day, F.explode(_spans_of_day(_day(F.col(day)))).alias("span"))
-    best = around.join(winners, [key, "span"]).groupBy(key, day).agg(F.min("entry").alias("entry"))
+    around = wanted.join(crowded, key, "left_semi").select(key, day, F.explode(_spans_of_day(_day(F.col(day)))).alias("span"))
+    found = paired.select(key, day, "entry").unionByName(around.join(winners, [key, "span"]).select(key, day, "entry"))
+    best = found.groupBy(key, day).agg(F.min("entry").alias("entry"))
     return wanted.join(best, [key, day], "left").select(key, day, F.col("entry.value").alias("value"))
