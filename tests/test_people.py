@@ -138,3 +138,13 @@ def test_few_and_many_entries_give_the_same_address(spark, monkeypatch):
 
     few = found(100)
     assert len(few) == 60 and few == found(0)
+
+
+def test_parts_searched_together_stay_apart(spark, monkeypatch):
+    _, records, _, labels = invented_people(spark)
+
+    def found(nodes):
+        monkeypatch.setattr(people_jobs, "SEARCHED", nodes)
+        return sorted(map(tuple, people_from_evidence(records, labels).collect()))
+
+    assert found(1) == found(1000)

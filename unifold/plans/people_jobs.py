@@ -176,45 +176,49 @@ DECIDED = {True: 2, False: -3}
 _KINDS = ["born", "gender", "family", "first"]
 
 
-def best_groups(nodes: pd.DataFrame) -> np.ndarray:
+#: Nodes that one call searches, about; most parts have two or three.
+SEARCHED = 1000
+
+
+def best_groups(kinds: np.ndarray, ids: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """Group nodes so that no move of one, and no union of two groups, raises the total of pair values.
 
-    Each node stands for ``n`` ids alike. ``labels`` lists (other id, value) of decided pairs;
+    Each node stands for ``weight`` ids alike. ``labels`` lists (other id, value) of decided pairs;
     other pairs are worth 1 if birth date, gender and both names agree, -1 with one name, else -3.
+    ``kinds`` has one row for each of these four, with equal numbers where nodes agree.
     """
-    codes = nodes[_KINDS].apply(lambda column: pd.factorize(column)[0])
-    born, gender, family, first = (np.where(codes[kind] < 0, -1 - np.arange(len(codes)), codes[kind]) for kind in _KINDS)
-    place = {own: k for k, own in enumerate(nodes["id"]) if own is not None}
-    weight, group = nodes["n"].to_numpy(np.int64), np.arange(len(nodes))
+    born, gender, family, first = kinds
+    place = {own: k for k, own in enumerate(ids) if own is not None}
+    group = np.arange(len(ids))
 
     def values(k: int) -> np.ndarray:
         alike = (born == born[k]) & (gender == gender[k])
         names = (family == family[k]).astype(np.int64) + (first == first[k])
         own = np.where(alike, np.array([-3, -1, 1])[names], -3)
-        for label in nodes["labels"].iloc[k]:
+        for label in labels[k]:
             if label["other"] in place:
                 own[place[label["other"]]] = label["value"]
         own[k] = 0
         return own * weight
 
     def sums(own: np.ndarray) -> np.ndarray:
-        total = np.zeros(len(nodes), np.int64)
+        total = np.zeros(len(ids), np.int64)
         np.add.at(total, group, own)
         return total
 
     changed = True
     while changed:
         changed = False
-        for k in range(len(nodes)):
+        for k in range(len(ids)):
             gains = sums(values(k))
-            alone = np.flatnonzero(np.bincount(group, minlength=len(nodes)) == 0)
+            alone = np.flatnonzero(np.bincount(group, minlength=len(ids)) == 0)
             best = int(gains.argmax())
             if gains[best] > max(0, gains[group[k]]):
                 group[k], changed = best, True
             elif gains[group[k]] < 0:
                 group[k], changed = alone[0], True
         for one in np.unique(group):
-            gains = sums(sum((values(k) * weight[k] for k in np.flatnonzero(group == one)), np.zeros(len(nodes), np.int64)))
+            gains = sums(sum((values(k) * weight[k] for k in np.flatnonzero(group == one)), np.zeros(len(ids), np.int64)))
             gains[one] = 0
             if gains.max() > 0:
                 group[group == one], changed = int(gains.argmax()), True
@@ -222,8 +226,14 @@ def best_groups(nodes: pd.DataFrame) -> np.ndarray:
 
 
 def _grouped(nodes: pd.DataFrame) -> pd.DataFrame:
-    nodes = nodes.sort_values(["id", "kind"], na_position="last", ignore_index=True)
-    group = nodes["component"] + "/" + pd.Series(best_groups(nodes)).astype(str)
+    """The groups of every connected part among ``nodes``."""
+    nodes = nodes.sort_values(["component", "id", "kind"], na_position="last", ignore_index=True)
+    codes = np.stack([pd.factorize(nodes[kind])[0] for kind in _KINDS])
+    kinds = np.where(codes < 0, -1 - np.arange(len(nodes)), codes)
+    ids, labels, weight = nodes["id"].to_numpy(object), nodes["labels"].to_numpy(object), nodes["n"].to_numpy(np.int64)
+    starts = np.flatnonzero(nodes["component"] != nodes["component"].shift())
+    found = [best_groups(kinds[:, a:b], ids[a:b], labels[a:b], weight[a:b]) for a, b in zip(starts, [*starts[1:], len(nodes)])]
+    group = nodes["component"] + "/" + pd.Series(np.concatenate(found)).astype(str)
     return pd.DataFrame({"id": nodes["id"], "kind": nodes["kind"], "person": group})
 
 
@@ -264,7 +274,9 @@ def people_from_evidence(records: DataFrame, labelled: DataFrame) -> DataFrame:
     # Most parts are one node, which needs no search.
     nodes.withColumn("nodes", F.count(F.lit(1)).over(Window.partitionBy("component"))).write.parquet(f"{path}/nodes")
     nodes = spark.read.parquet(f"{path}/nodes")
-    searched = nodes.filter("nodes > 1").drop("nodes").groupBy("component").applyInPandas(_grouped, "id string, kind string, person string")
+    linked = nodes.filter("nodes > 1").drop("nodes")
+    together = F.pmod(F.xxhash64("component"), F.lit(linked.count() // SEARCHED + 1))
+    searched = linked.groupBy(together).applyInPandas(_grouped, "id string, kind string, person string")
     alone = nodes.filter("nodes = 1").select("id", "kind", F.concat("component", F.lit("/0")).alias("person"))
     searched.unionByName(alone).write.parquet(f"{path}/groups")
     grouped = spark.read.parquet(f"{path}/groups")
